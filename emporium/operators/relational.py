@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Largest number of rows a lookup table may have to be broadcast by hint.
@@ -77,3 +77,46 @@ def lookup_with_default(
     right = lookup.select(F.col(right_key).alias("_lk"), F.col(value).alias("_lv"))
     joined = df.join(right, df[left_key] == right["_lk"], "left")
     return joined.withColumn(alias, F.coalesce(F.col("_lv"), F.lit(default))).drop("_lk", "_lv")
+
+
+def global_rank(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+    """Add ``name``: the 1-based position of each row in the total order ``order``.
+
+    A window with no partition would move every row into one task.  Instead the
+    rows are range-partitioned and sorted by a distributed sort, numbered within
+    their partition, and materialized with a reliable checkpoint so the numbering
+    is fixed.  Each partition's offset is the number of rows in the partitions
+    before it; that table has one row per partition, so broadcasting it is safe
+    however large the data grows.  ``order`` must be a total order for the rank
+    to be deterministic.
+    """
+    from emporium.sources.store import checkpoint_dir
+
+    checkpoint_dir(df.sparkSession)
+    numbered = (
+        df.orderBy(*order)
+        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_mid", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    counts = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return numbered.join(F.broadcast(offsets), "_pid").select(
+        *df.columns, (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).alias(name)
+    )
+
+
+def ntile_of_rank(rank: Column, n: int, k: int) -> Column:
+    """Group number 1..k of a 1-based rank among ``n`` rows split into ``k`` groups.
+
+    Group sizes differ by at most one and the earlier groups take the extra
+    rows, exactly as SQL's NTILE.
+    """
+    q, r = divmod(n, k)
+    big = r * (q + 1)
+    return (
+        F.when(rank <= F.lit(big), ((rank - 1) / F.lit(q + 1)).cast("long") + 1)
+        .otherwise(F.lit(r) + ((rank - 1 - F.lit(big)) / F.lit(max(q, 1))).cast("long") + 1)
+        .cast("int")
+    )

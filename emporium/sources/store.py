@@ -37,6 +37,7 @@ _MANIFEST_SCHEMA = T.StructType(
         T.StructField("has_part", T.BooleanType(), False),
         T.StructField("version", T.LongType(), False),
         T.StructField("columns", T.StringType(), True),
+        T.StructField("tag", T.StringType(), True),
     ]
 )
 
@@ -107,6 +108,7 @@ class Manifest:
     version: int
     entries: list[tuple[str | None, bool, int]]  # (part value, has_part, data version)
     columns: list[str]
+    tag: str | None = None
 
 
 class VersionedTable:
@@ -148,7 +150,8 @@ class VersionedTable:
         v = committed[-1]
         rows = self.spark.read.schema(_MANIFEST_SCHEMA).json(self._manifest(v)).collect()
         columns = rows[0]["columns"].split(",") if rows and rows[0]["columns"] else []
-        return Manifest(v, [(r["part"], r["has_part"], r["version"]) for r in rows], columns)
+        tag = rows[0]["tag"] if rows else None
+        return Manifest(v, [(r["part"], r["has_part"], r["version"]) for r in rows], columns, tag)
 
     def exists(self) -> bool:
         return self.manifest() is not None
@@ -204,10 +207,12 @@ class VersionedTable:
             w = w.partitionBy(self.partition_column)
         w.parquet(self._data(version))
 
-    def _commit(self, version: int, entries: list[tuple[str | None, bool, int]], columns: list[str]) -> None:
-        rows = [(p, h, v, ",".join(columns)) for p, h, v in entries]
+    def _commit(
+        self, version: int, entries: list[tuple[str | None, bool, int]], columns: list[str], tag: str | None = None
+    ) -> None:
+        rows = [(p, h, v, ",".join(columns), tag) for p, h, v in entries]
         if not rows:
-            rows = [(None, False, -1, ",".join(columns))]
+            rows = [(None, False, -1, ",".join(columns), tag)]
         (
             self.spark.createDataFrame(rows, _MANIFEST_SCHEMA)
             .coalesce(1)
@@ -215,13 +220,16 @@ class VersionedTable:
             .json(self._manifest(version))
         )
 
-    def replace(self, df: DataFrame) -> int:
-        """Replace the whole table with ``df``; returns the committed version."""
+    def replace(self, df: DataFrame, tag: str | None = None) -> int:
+        """Replace the whole table with ``df``; returns the committed version.
+
+        ``tag`` is stored with the version (for example the run time that made it).
+        """
         version = self._next_version()
         self._write_data(df, version)
         has = self.partition_column is not None
         entries = [(p, has, version) for p in self._parts_written(version)]
-        self._commit(version, entries, df.columns)
+        self._commit(version, entries, df.columns, tag)
         return version
 
     def replace_parts(self, df: DataFrame, affected: list[str | None]) -> int:
