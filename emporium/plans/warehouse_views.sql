@@ -158,4 +158,67 @@ fct_orders_one_per_order AS (
 ),
 fct_order_items_distinct AS (
     SELECT DISTINCT * FROM fct_order_items
+),
+one_order AS (
+    SELECT * FROM fct_orders_one_per_order
+),
+dim_date AS (
+    SELECT CAST(d AS DATE) AS date_key, CAST(d AS DATE) AS full_date,
+           CAST(year(d) AS INTEGER) AS year, CAST(quarter(d) AS INTEGER) AS quarter,
+           CAST(month(d) AS INTEGER) AS month_number,
+           strftime(d, '%B') AS month_name, strftime(d, '%b') AS month_short,
+           CAST(weekofyear(d) AS INTEGER) AS week_of_year, CAST(day(d) AS INTEGER) AS day_of_month,
+           CAST(dayofweek(d) AS INTEGER) AS day_of_week, strftime(d, '%A') AS day_name,
+           dayofweek(d) IN (0, 6) AS is_weekend,
+           CAST(date_trunc('month', d) AS DATE) AS month_start_date,
+           CAST(last_day(d) AS DATE) AS month_end_date,
+           strftime(d, '%Y-%m') AS year_month
+    FROM range(DATE '2021-01-01', DATE '2024-01-01', INTERVAL 1 DAY) t(d)
+),
+person_orders AS (
+    SELECT o.order_id, o.customer_id, o.purchased_at, c.customer_unique_id
+    FROM stg_orders o JOIN (SELECT DISTINCT customer_id, customer_unique_id FROM stg_customers) c
+      ON o.customer_id = c.customer_id
+    WHERE c.customer_unique_id IS NOT NULL AND o.purchased_at IS NOT NULL
+),
+replay_runs AS (
+    SELECT CAST(r AS TIMESTAMP) AS t
+    FROM range(TIMESTAMP '2021-02-01', TIMESTAMP '2024-01-02', INTERVAL 1 MONTH) tbl(r)
+),
+replay_events AS (
+    SELECT c.customer_unique_id, c.customer_city, c.customer_state, c.customer_zip_prefix,
+           o.purchased_at, o.customer_id
+    FROM stg_orders o JOIN (SELECT DISTINCT * FROM stg_customers) c ON o.customer_id = c.customer_id
+    WHERE o.purchased_at IS NOT NULL
+),
+replay_state AS (
+    SELECT t, customer_unique_id, customer_city, customer_state, customer_zip_prefix FROM (
+        SELECT r.t, e.*, row_number() OVER (
+            PARTITION BY r.t, e.customer_unique_id
+            ORDER BY e.purchased_at DESC, e.customer_id DESC) AS rn
+        FROM replay_runs r JOIN replay_events e ON e.purchased_at < r.t
+    ) WHERE rn = 1
+),
+replay_changes AS (
+    SELECT *,
+           lag(customer_city) OVER w AS pc, lag(customer_state) OVER w AS ps,
+           lag(customer_zip_prefix) OVER w AS pz, lag(t) OVER w AS pt
+    FROM replay_state
+    WINDOW w AS (PARTITION BY customer_unique_id ORDER BY t)
+),
+replay_history AS (
+    SELECT customer_unique_id, customer_city, customer_state, customer_zip_prefix,
+           t AS valid_from,
+           lead(t) OVER (PARTITION BY customer_unique_id ORDER BY t) AS valid_to
+    FROM replay_changes
+    WHERE pt IS NULL OR customer_city IS DISTINCT FROM pc
+       OR customer_state IS DISTINCT FROM ps OR customer_zip_prefix IS DISTINCT FROM pz
+),
+current_customers AS (
+    SELECT customer_unique_id, customer_city, customer_state, customer_zip_prefix, valid_from
+    FROM replay_history WHERE valid_to IS NULL
+),
+sold_orders AS (
+    SELECT * FROM one_order
+    WHERE order_status NOT IN ('canceled', 'unavailable') AND customer_unique_id IS NOT NULL
 )
