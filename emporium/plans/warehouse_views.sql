@@ -152,7 +152,32 @@ fct_orders_one_per_order AS (
             ORDER BY (CAST(purchased_at IS NOT NULL AS INT) + CAST(approved_at IS NOT NULL AS INT)
                       + CAST(shipped_at IS NOT NULL AS INT) + CAST(delivered_at IS NOT NULL AS INT)
                       + CAST(estimated_delivery_at IS NOT NULL AS INT)) DESC,
-                     order_status DESC) AS rn
+                     order_status DESC NULLS LAST,
+                     -- the remaining columns, in table order, settle any tie left
+                     order_key DESC NULLS LAST,
+                     customer_unique_id DESC NULLS LAST,
+                     customer_order_id DESC NULLS LAST,
+                     order_status DESC NULLS LAST,
+                     is_delivered DESC NULLS LAST,
+                     is_canceled DESC NULLS LAST,
+                     purchased_at DESC NULLS LAST,
+                     approved_at DESC NULLS LAST,
+                     shipped_at DESC NULLS LAST,
+                     delivered_at DESC NULLS LAST,
+                     estimated_delivery_at DESC NULLS LAST,
+                     order_date DESC NULLS LAST,
+                     item_count DESC NULLS LAST,
+                     items_total DESC NULLS LAST,
+                     freight_total DESC NULLS LAST,
+                     order_total DESC NULLS LAST,
+                     payment_total DESC NULLS LAST,
+                     max_installments DESC NULLS LAST,
+                     distinct_product_count DESC NULLS LAST,
+                     distinct_seller_count DESC NULLS LAST,
+                     review_score DESC NULLS LAST,
+                     days_to_delivery DESC NULLS LAST,
+                     delivery_delay_days DESC NULLS LAST,
+                     is_delivered_late DESC NULLS LAST) AS rn
         FROM (SELECT DISTINCT * FROM fct_orders)
     ) WHERE rn = 1
 ),
