@@ -27,12 +27,14 @@ def sql_files() -> list[str]:
 
 def reference_queries() -> dict[str, str]:
     """Query name to a complete SQL statement: the shared views followed by the query."""
+    return {name: with_views(_read(f"{name}.sql")) for name in sql_files()}
+
+
+def with_views(body: str) -> str:
+    """A complete statement: the shared staged views and marts, then ``body``."""
     views = _read("warehouse_views.sql").rstrip()
-    out = {}
-    for name in sql_files():
-        body = _read(f"{name}.sql").lstrip()
-        # A query with its own common table expressions continues the shared list.
-        if body[:4].upper() == "WITH":
-            body = "," + body[4:]
-        out[name] = views + "\n" + body
-    return out
+    body = body.lstrip()
+    # A query with its own common table expressions continues the shared list.
+    if body[:4].upper() == "WITH":
+        body = "," + body[4:]
+    return views + "\n" + body
