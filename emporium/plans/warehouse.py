@@ -22,12 +22,16 @@ ORDER_PARTITION = "order_month"
 
 
 class Warehouse:
-    """Staged tables and marts computed from the raw tables stored in ``raw_folder``."""
+    """Staged tables and marts computed from the raw tables stored in ``raw_folder``.
 
-    def __init__(self, spark: SparkSession, raw_folder: str):
+    ``raw`` replaces the default Parquet-per-table reader, for example with the
+    versioned raw tables a CSV load wrote.
+    """
+
+    def __init__(self, spark: SparkSession, raw_folder: str, raw: RawTables | None = None):
         self.spark = spark
         self.raw_folder = raw_folder
-        self.raw = RawTables(spark, raw_folder)
+        self.raw = raw if raw is not None else RawTables(spark, raw_folder)
 
     # ---------------------------------------------------------- staging
     @cached_property

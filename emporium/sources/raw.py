@@ -134,7 +134,7 @@ class RawTables:
         key = name if name.startswith("raw_") else f"raw_{name}"
         if key not in RAW_SCHEMAS:
             raise AttributeError(name)
-        return read_raw(self.spark, self.folder, key)
+        return self.table(key)
 
     def table(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.folder, name)

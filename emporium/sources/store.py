@@ -75,7 +75,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 # ------------------------------------------------------------ file system
 
 
-def _jvm_fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -83,13 +83,13 @@ def _jvm_fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _jvm_fs(spark, path)
+    fs, p = hadoop_fs(spark, path)
     return bool(fs.exists(p))
 
 
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly inside a folder ([] when it does not exist)."""
-    fs, p = _jvm_fs(spark, path)
+    fs, p = hadoop_fs(spark, path)
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p)]
