@@ -18,6 +18,11 @@ def _read(name: str) -> str:
         return f.read()
 
 
+def query_body(name: str) -> str:
+    """The SQL of one query without the shared views, for use as a subquery."""
+    return _read(f"{name}.sql").strip().rstrip(";")
+
+
 def sql_files() -> list[str]:
     """Names of the queries that have a reference SQL file."""
     return sorted(
