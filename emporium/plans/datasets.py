@@ -318,3 +318,13 @@ def full_check_report(raw: dict[str, DataFrame], staged: dict[str, DataFrame], m
     )
 
 
+
+
+# ------------------------------------------------------------ models
+
+
+def low_review_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance of a review below three for every delivered order, from a model fitted on the fact."""
+    from emporium.plans import review_risk
+
+    return review_risk.low_review_risk(_w(spark, folder).fct_orders)
