@@ -127,6 +127,22 @@ class Warehouse:
     def dim_customers(self, history: DataFrame) -> DataFrame:
         return marts.dim_customers(history, self.stg_customers, self.stg_orders)
 
+    def publish_views(self) -> list[str]:
+        """Register the staged tables and the history-free marts as temporary views.
+
+        Nothing is stored: each view is the lazy plan, so ``spark.sql`` over it
+        is optimised together with the staging below it.  Returns the names.
+        """
+        names = [
+            "stg_customers", "stg_orders", "stg_order_items", "stg_order_payments", "stg_order_reviews",
+            "stg_products", "stg_sellers", "stg_category_translation", "stg_geolocation",
+            "order_totals", "order_items_enriched",
+            "fct_orders", "fct_order_items", "fct_payments", "dim_products", "dim_sellers",
+        ]
+        for name in names:
+            getattr(self, name).createOrReplaceTempView(name)
+        return names
+
 
 def with_order_partition(fact: DataFrame) -> DataFrame:
     """Add the storage partition column (purchase month) to order-fact rows."""

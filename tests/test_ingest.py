@@ -88,3 +88,13 @@ def test_inferred_scan_turns_zip_into_integer(spark, sources):
     df = ingest.scan_inferred(spark, ingest.source_path(sources, "raw_customers"))
     assert dict(df.dtypes)["customer_zip_code_prefix"] == "int"
     assert sorted(r[0] for r in df.select("customer_zip_code_prefix").collect() if r[0] is not None) == [1037, 20000]
+
+
+def test_published_views_answer_sql(spark, sf001):
+    from emporium.plans.warehouse import Warehouse
+
+    w = Warehouse(spark, sf001)
+    names = w.publish_views()
+    assert "fct_orders" in names
+    via_sql = spark.sql("SELECT count(*) FROM fct_orders WHERE is_delivered").first()[0]
+    assert via_sql == w.fct_orders.where("is_delivered").count()
