@@ -2,13 +2,16 @@
 
 A logistic regression in Spark ML, fitted and applied on the executors: the
 features are columns of the order fact, assembled and standardised by JVM
-stages, so no row passes through Python.  Orders are split into a training
-and a held-out sample by a hash of the order id, which is stable across runs
-and partitionings; every delivered order is scored, reviewed or not.
+stages, so no row passes through Python.  The most recent orders are held
+out from fitting, so the held-out score measures how the model does on orders
+it has not seen yet, as it would in use; every delivered order is scored,
+reviewed or not.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -20,8 +23,8 @@ from pyspark.sql import functions as F
 from emporium.plans.reports import one_row_per_order
 
 LOW_SCORE_BELOW = 3
-# One order in HELD_OUT_BUCKETS is held out from fitting, chosen by order-id hash.
-HELD_OUT_BUCKETS = 5
+# Orders purchased in the last HELD_OUT_DAYS before the newest purchase are held out.
+HELD_OUT_DAYS = 120
 
 FEATURES = [
     "days_to_delivery",
@@ -44,9 +47,16 @@ def _hours(end: str, start: str) -> Column:
     return (F.unix_micros(F.col(end).cast("timestamp")) - F.unix_micros(F.col(start).cast("timestamp"))) / 3.6e9
 
 
+def held_out_start(orders: DataFrame, days: int = HELD_OUT_DAYS) -> dt.datetime | None:
+    """Start of the held-out period: the newest purchase time minus ``days``."""
+    newest = orders.agg(F.max("purchased_at")).first()[0]
+    return None if newest is None else newest - dt.timedelta(days=days)
+
+
 def order_features(fact: DataFrame) -> DataFrame:
     """One row per delivered order with its numeric features and, when reviewed, its label."""
     orders = one_row_per_order(fact.where(F.col("is_delivered")))
+    start = held_out_start(orders)
     value = F.col("order_total").cast("double")
     features = {
         "days_to_delivery": F.coalesce(F.col("days_to_delivery").cast("double"), F.lit(0.0)),
@@ -64,7 +74,9 @@ def order_features(fact: DataFrame) -> DataFrame:
         "payment_gap": F.abs(F.col("payment_total").cast("double") - value),
     }
     label = F.when(F.col("review_score").isNotNull(), (F.col("review_score") < LOW_SCORE_BELOW).cast("double"))
-    held_out = F.pmod(F.xxhash64("order_id"), F.lit(HELD_OUT_BUCKETS)) == 0
+    held_out = F.lit(False) if start is None else F.coalesce(
+        F.col("purchased_at") >= F.lit(start).cast("timestamp_ntz"), F.lit(False)
+    )
     return orders.select(
         "order_id",
         "order_date",

@@ -1,4 +1,8 @@
-"""The low-review model ranks held-out orders better than chance and scores every delivered order."""
+"""The low-review model ranks held-out orders better than chance and scores every delivered order.
+
+The held-out period is the most recent 120 days, so the larger tables are used:
+at the smallest scales it holds too few reviewed orders for a stable score.
+"""
 
 from __future__ import annotations
 
@@ -6,10 +10,11 @@ from pyspark.sql import functions as F
 
 from emporium.plans import review_risk
 from emporium.plans.warehouse import Warehouse
+from tests.conftest import data_dir
 
 
-def test_held_out_ranking_and_coverage(spark, sf001):
-    fact = Warehouse(spark, sf001).fct_orders
+def test_held_out_ranking_and_coverage(spark):
+    fact = Warehouse(spark, data_dir("sf0.1")).fct_orders
     features = review_risk.order_features(fact).cache()
     model = review_risk.fit(features)
     auc = review_risk.held_out_auc(model, features)
