@@ -23,6 +23,7 @@ retention of old versions is left to the operator of the storage.
 
 from __future__ import annotations
 
+import json
 import uuid
 from urllib.parse import unquote
 from dataclasses import dataclass
@@ -95,6 +96,28 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def read_small_json_lines(spark: SparkSession, folder: str) -> list[dict]:
+    """The JSON-lines records of the part files in ``folder``, read on the driver.
+
+    For metadata a few rows long, such as a manifest, this avoids scheduling a
+    Spark job for every table read.
+    """
+    fs, p = hadoop_fs(spark, folder)
+    jvm = spark.sparkContext._jvm
+    records = []
+    for status in sorted(fs.listStatus(p), key=lambda s: s.getPath().getName()):
+        name = status.getPath().getName()
+        if not name.startswith("part-"):
+            continue
+        stream = fs.open(status.getPath())
+        try:
+            text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        records.extend(json.loads(line) for line in text.splitlines() if line.strip())
+    return records
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` finished (its _SUCCESS marker exists)."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
@@ -148,10 +171,10 @@ class VersionedTable:
         if not committed:
             return None
         v = committed[-1]
-        rows = self.spark.read.schema(_MANIFEST_SCHEMA).json(self._manifest(v)).collect()
-        columns = rows[0]["columns"].split(",") if rows and rows[0]["columns"] else []
-        tag = rows[0]["tag"] if rows else None
-        return Manifest(v, [(r["part"], r["has_part"], r["version"]) for r in rows], columns, tag)
+        rows = read_small_json_lines(self.spark, self._manifest(v))
+        columns = rows[0]["columns"].split(",") if rows and rows[0].get("columns") else []
+        tag = rows[0].get("tag") if rows else None
+        return Manifest(v, [(r.get("part"), r["has_part"], r["version"]) for r in rows], columns, tag)
 
     def exists(self) -> bool:
         return self.manifest() is not None

@@ -44,14 +44,46 @@ def rows_of_duck(con, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, [tuple(_norm(x) for x in r) for r in cur.fetchall()]
 
 
+FLOAT_REL_TOL = 1e-7
+
+
+def _sort_key(row: tuple) -> tuple:
+    return tuple(
+        (0, "") if v is None else (1, f"{v:.5g}") if isinstance(v, float) else (2, str(v)) for v in row
+    )
+
+
+def _close(a: tuple, b: tuple) -> bool:
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if not math.isclose(x, y, rel_tol=FLOAT_REL_TOL, abs_tol=1e-12):
+                return False
+        elif x != y:
+            return False
+    return True
+
+
+def _equal_up_to_float_rounding(got: list[tuple], expected: list[tuple]) -> bool:
+    """Doubles summed in another order may differ in the last digits; compare them with a tolerance."""
+    if len(got) != len(expected):
+        return False
+    return all(_close(a, b) for a, b in zip(sorted(got, key=_sort_key), sorted(expected, key=_sort_key)))
+
+
 def diff(spark_df, con, sql: str, limit: int = 5) -> str | None:
-    """None when both sides hold the same multiset of rows with the same column names."""
+    """None when both sides hold the same multiset of rows with the same column names.
+
+    Doubles match within a relative tolerance of 1e-7, since their sums depend on
+    the order in which the values meet.
+    """
     cols, expected = rows_of_duck(con, sql)
     if list(spark_df.columns) != cols:
         return f"columns differ: spark {spark_df.columns} vs sql {cols}"
     got = rows_of_spark(spark_df)
     a, b = Counter(got), Counter(expected)
-    if a == b:
+    if a == b or _equal_up_to_float_rounding(got, expected):
         return None
     only_spark = list((a - b).elements())[:limit]
     only_sql = list((b - a).elements())[:limit]
