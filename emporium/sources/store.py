@@ -225,10 +225,14 @@ class VersionedTable:
         return parts
 
     def _write_data(self, df: DataFrame, version: int) -> None:
-        w = df.write.mode("errorifexists")
         if self.partition_column:
-            w = w.partitionBy(self.partition_column)
-        w.parquet(self._data(version))
+            # Rows of one partition value meet in few tasks, so each value gets a few
+            # files instead of one per task; adaptive execution splits a value that
+            # is too large for one task and merges small ones.
+            df = df.hint("rebalance", self.partition_column)
+            df.write.mode("errorifexists").partitionBy(self.partition_column).parquet(self._data(version))
+        else:
+            df.write.mode("errorifexists").parquet(self._data(version))
 
     def _commit(
         self, version: int, entries: list[tuple[str | None, bool, int]], columns: list[str], tag: str | None = None
