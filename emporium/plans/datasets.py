@@ -101,6 +101,11 @@ def review_score_by_delay(spark: SparkSession, folder: str) -> DataFrame:
     return reports.review_score_by_delay(_w(spark, folder).fct_orders)
 
 
+def category_review_scores(spark: SparkSession, folder: str) -> DataFrame:
+    w = _w(spark, folder)
+    return reports.category_review_scores(w.fct_order_items, w.fct_orders)
+
+
 def delivery_distance(spark: SparkSession, folder: str) -> DataFrame:
     w = _w(spark, folder)
     return reports.delivery_distance(

@@ -210,6 +210,26 @@ def review_score_by_delay(fact: DataFrame) -> DataFrame:
     )
 
 
+def category_review_scores(item_fact: DataFrame, fact: DataFrame) -> DataFrame:
+    """Reviewed orders, mean review score and low-score share per English product category.
+
+    An order counts once in every category it has a line in, however many lines
+    that is: the distinct (order, category) pairs meet one row per reviewed
+    order on order_id, so nothing fans out beyond the categories of an order.
+    """
+    scored = one_row_per_order(fact).where(F.col("review_score").isNotNull()).select("order_id", "review_score")
+    pairs = item_fact.select("order_id", "product_category").distinct()
+    return (
+        pairs.join(scored, "order_id", "inner")
+        .groupBy("product_category")
+        .agg(
+            F.count(F.lit(1)).alias("reviewed_orders"),
+            F.avg(F.col("review_score").cast("double")).alias("mean_review_score"),
+            F.avg((F.col("review_score") < 3).cast("double")).alias("low_score_share"),
+        )
+    )
+
+
 EARTH_RADIUS_KM = 6371.0
 
 

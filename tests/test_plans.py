@@ -19,6 +19,7 @@ LAZY_QUERIES = [
     datasets.point_in_time_customer_orders, datasets.customer_relocations, datasets.dim_date,
     datasets.monthly_order_kpis, datasets.seller_performance, datasets.payment_mix_by_month,
     datasets.customer_cohort_retention, datasets.customer_lifetime_value, datasets.review_score_by_delay,
+    datasets.category_review_scores,
     datasets.delivery_distance, datasets.monthly_revenue_by_category, datasets.category_running_revenue,
     datasets.orders_by_weekday, datasets.rfm_segments, datasets.late_delivery_by_state,
     datasets.order_lifecycle_durations, datasets.customer_geo_enrichment, datasets.seller_monthly_sales,
