@@ -54,3 +54,10 @@ def test_order_fact_reads_only_what_a_projection_needs(spark, sf001):
     assert "raw_order_payments" not in plan, plan
     orders_scan = [line for line in plan.splitlines() if "raw_orders.parquet" in line]
     assert orders_scan and all("order_status" not in line for line in orders_scan), plan
+
+
+def test_top_products_limit_each_task_before_the_shuffle(spark, sf001):
+    """A category with very many products is cut to its top rows in every task first."""
+    plan = _plan(datasets.top_products_per_category(spark, sf001))
+    partial = [line for line in plan.splitlines() if "WindowGroupLimit" in line and "Partial" in line]
+    assert partial, plan
