@@ -139,31 +139,55 @@ def history_violations(history: DataFrame) -> DataFrame:
 class CustomerHistory:
     """Customer history stored as versioned Parquet, one committed version per run.
 
-    Each run writes the whole new history as a new version, so a run that stops
-    halfway leaves the previous history in force and earlier histories stay
-    readable.  The run time is stored with each version: repeating the last run
-    at the same time changes nothing, and a run at a time not after the newest
-    stored boundary is rejected, since it would reuse or reorder version starts.
+    The stored rows are partitioned by the month a version was closed in, and
+    open versions sit in the NULL partition.  Closed versions never change, so a
+    run at ``as_of`` rewrites only the open versions and the partition of
+    ``as_of``'s month (versions closed earlier that month are carried over);
+    every older month stays where it was written.  The write grows with the
+    number of live persons, not with the length of the history.
+
+    A run that stops halfway leaves the previous history in force, and earlier
+    histories stay readable.  The run time is stored with each version:
+    repeating the last run at the same time changes nothing, and a run at a time
+    not after the last stored run is rejected, since it would reuse or reorder
+    version starts.
     """
 
+    CLOSED_MONTH = "closed_month"
+
     def __init__(self, spark, location: str):
         from emporium.sources.store import VersionedTable
 
-        self.table = VersionedTable(spark, location)
+        self.table = VersionedTable(spark, location, self.CLOSED_MONTH)
+
+    @classmethod
+    def _closed_month(cls, ts) -> F.Column:
+        return F.date_format(ts, "yyyy-MM").alias(cls.CLOSED_MONTH)
 
     def read(self) -> DataFrame | None:
-        return self.table.read()
+        stored = self.table.read()
+        return None if stored is None else stored.drop(self.CLOSED_MONTH)
 
     def apply(self, current: DataFrame, as_of: dt.datetime) -> DataFrame:
         """Run one snapshot of ``current`` (one row per person) at ``as_of`` and store it."""
         manifest = self.table.manifest()
-        previous = self.table.read() if manifest is not None else None
-        if manifest is not None and manifest.tag == as_of.isoformat():
-            return previous
-        if previous is not None:
-            boundary = H.newest_boundary(previous)
-            if boundary is not None and as_of <= boundary:
-                raise ValueError(f"snapshot at {as_of} is not after the stored boundary {boundary}")
-        nxt = H.snapshot(previous, current, [PERSON], ADDRESS, as_of).select(*HISTORY_COLUMNS)
-        self.table.replace(nxt, tag=as_of.isoformat())
-        return self.table.read()
+        if manifest is None:
+            first = H.snapshot(None, current, [PERSON], ADDRESS, as_of).select(*HISTORY_COLUMNS)
+            self.table.replace(first.select("*", self._closed_month(H.VALID_TO)), tag=as_of.isoformat())
+            return self.read()
+        if manifest.tag == as_of.isoformat():
+            return self.read()
+        last = dt.datetime.fromisoformat(manifest.tag) if manifest.tag else H.newest_boundary(self.read())
+        if last is not None and as_of <= last:
+            raise ValueError(f"snapshot at {as_of} is not after the stored boundary {last}")
+
+        month = as_of.strftime("%Y-%m")
+        stored = self.table.read()
+        month_col = F.col(self.CLOSED_MONTH)
+        # Both filters are on the partition column, so each reads one partition only.
+        open_versions = stored.where(month_col.isNull()).select(*HISTORY_COLUMNS)
+        closed_this_month = stored.where(month_col == F.lit(month))
+        changed = H.snapshot(open_versions, current, [PERSON], ADDRESS, as_of).select(*HISTORY_COLUMNS)
+        rewritten = closed_this_month.unionByName(changed.select("*", self._closed_month(H.VALID_TO)))
+        self.table.replace_parts(rewritten, [None, month], tag=as_of.isoformat())
+        return self.read()

@@ -259,13 +259,13 @@ class VersionedTable:
         self._commit(version, entries, df.columns, tag)
         return version
 
-    def replace_parts(self, df: DataFrame, affected: list[str | None]) -> int:
+    def replace_parts(self, df: DataFrame, affected: list[str | None], tag: str | None = None) -> int:
         """Replace only the ``affected`` partitions with the rows of ``df``.
 
         ``df`` must hold the complete new content of those partitions and no rows
         of other partitions.  An affected partition with no rows in ``df`` is
         emptied.  Columns new in ``df`` are appended to the table's columns; no
-        column is dropped.
+        column is dropped.  ``tag`` is stored with the version.
         """
         if not self.partition_column:
             raise ValueError("replace_parts needs a partitioned table")
@@ -278,7 +278,7 @@ class VersionedTable:
         entries = kept + [(p, True, version) for p in sorted(written, key=lambda x: (x is None, x or ""))]
         old_cols = [] if current is None else current.columns
         columns = old_cols + [c for c in df.columns if c not in old_cols]
-        self._commit(version, entries, columns)
+        self._commit(version, entries, columns, tag)
         return version
 
 

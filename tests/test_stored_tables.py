@@ -80,3 +80,43 @@ def test_lookback_bound_is_inclusive(spark):
     assert bound == newest - dt.timedelta(days=7)
     assert incremental.lookback_bound(None) is None
     assert incremental.lookback_bound(stored.limit(0)) is None
+
+
+def _null_safe_rows(df, cols):
+    rows = [tuple(r[c] for c in cols) for r in df.select(*cols).collect()]
+    return sorted(rows, key=lambda t: tuple((v is None, "" if v is None else str(v)) for v in t))
+
+
+def test_stored_customer_history_matches_the_snapshot_chain_and_keeps_old_months(spark):
+    from emporium.operators import history as H
+    from emporium.plans import customers
+
+    schema = "customer_unique_id string, customer_city string, customer_state string, customer_zip_prefix string"
+    runs = [
+        (dt.datetime(2023, 1, 1), [("p1", "rio", "RJ", "20000"), ("p2", None, "SP", None), ("p3", "a", "MG", "30000")]),
+        (dt.datetime(2023, 2, 1), [("p1", "sao paulo", "SP", "01000"), ("p2", None, "SP", None)]),
+        (dt.datetime(2023, 2, 15), [("p1", "santos", "SP", "11000"), ("p2", None, "SP", None), ("p3", "a", "MG", "30000")]),
+        (dt.datetime(2023, 4, 1), [("p2", "campinas", "SP", "13000"), ("p3", "a", "MG", "30000"), ("p4", "x", "BA", None)]),
+    ]
+    store = customers.CustomerHistory(spark, _location("history"))
+    expected = None
+    for as_of, rows in runs:
+        current = spark.createDataFrame(rows, schema)
+        stored = store.apply(current, as_of)
+        expected = H.snapshot(expected, current, [customers.PERSON], customers.ADDRESS, as_of)
+        cols = customers.HISTORY_COLUMNS
+        assert stored.columns == cols
+        assert _null_safe_rows(stored, cols) == _null_safe_rows(expected, cols)
+        if as_of == dt.datetime(2023, 2, 1):
+            january = [e for e in store.table.manifest().entries if e[0] == "2023-01"]
+    # Versions closed in January were written once and never rewritten.
+    assert january and [e for e in store.table.manifest().entries if e[0] == "2023-01"] == january
+    # Repeating the last run changes nothing; an earlier run time is refused.
+    before = store.table.manifest().version
+    store.apply(spark.createDataFrame(runs[-1][1], schema), runs[-1][0])
+    assert store.table.manifest().version == before
+    try:
+        store.apply(spark.createDataFrame(runs[-1][1], schema), dt.datetime(2023, 3, 1))
+        raise AssertionError("an earlier run time was accepted")
+    except ValueError:
+        pass
