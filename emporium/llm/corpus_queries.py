@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.llm import curriculum_mix, host_quality, nearest_vectors
+from emporium.llm import curriculum_mix, host_quality, nearest_vectors, repeated_strings, repeated_windows
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -29,3 +29,15 @@ def training_mix(spark: SparkSession, folder: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 highest inner products for every twentieth vector."""
     return nearest_vectors.top_scores(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, 20)
+
+
+def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words removed from every document because an earlier one holds them, and a digest of what is kept."""
+    kept = repeated_windows.remove_repeated_passages(_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def without_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes removed from every document because the same long string occurs elsewhere, and a digest of the rest."""
+    kept = repeated_strings.remove_repeated_strings(_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -23,9 +23,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SCALE = 64
-CELL = 16
-QUERY_BLOCK = 1024
-CANDIDATE_BLOCK = 8192
+CELL = 4
+QUERY_BLOCK = 512
+CANDIDATE_BLOCK = 16384
 
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
@@ -39,21 +39,19 @@ def best_in_block(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query id, candidate id and score of the k best candidates of each query, ties to the smaller id."""
     low = np.floor(vectors / CELL) * CELL
-    high = low + (CELL - 1)
-    plus, minus = np.maximum(queries, 0), np.minimum(queries, 0)
-    upper = plus @ high.T + minus @ low.T
-    lower = plus @ low.T + minus @ high.T
+    middle = (low + (CELL - 1) / 2).T
     out_q, out_v, out_s = [], [], []
     for q, query in enumerate(queries):
-        others = ids != query_ids[q]
-        n = int(others.sum())
-        if n == 0:
-            continue
-        certain = np.partition(lower[q][others], n - k)[n - k] if n > k else -np.inf
-        open_ = np.flatnonzero(others & (upper[q] >= certain))
-        open_ = open_[np.argsort(-upper[q][open_], kind="stable")]
+        # Half a cell's width in every component bounds what the coarse copy can be off by.
+        if q % 64 == 0:
+            coarse = queries[q : q + 64] @ middle
+            coarse[query_ids[q : q + 64, None] == ids] = -np.inf
+        about, slack = coarse[q % 64], np.abs(query).sum() * (CELL - 1) / 2
+        certain = np.partition(about, len(ids) - k)[len(ids) - k] - slack if len(ids) > k else -np.inf
+        open_ = np.flatnonzero((about + slack >= certain) & (about > -np.inf))
+        open_ = open_[np.argsort(-about[open_], kind="stable")]
         scores, done, kth = np.zeros(0), 0, -np.inf
-        while done < len(open_) and upper[q][open_[done]] >= kth:
+        while done < len(open_) and about[open_[done]] + slack >= kth:
             step = open_[done : done + 4 * k]
             scores = np.concatenate([scores, vectors[step] @ query])
             done += len(step)
