@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.llm import curriculum_mix, host_quality, nearest_vectors, repeated_strings, repeated_windows
+from emporium.llm import curriculum_mix, host_quality, near_duplicates, nearest_vectors, repeated_strings, repeated_windows
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -41,3 +41,8 @@ def without_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes removed from every document because the same long string occurs elsewhere, and a digest of the rest."""
     kept = repeated_strings.remove_repeated_strings(_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates each document belongs to, and which document stands for it."""
+    return near_duplicates.duplicate_groups(_table(spark, folder, "documents"))

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emporium.sources.store import new_work_location
+from emporium.llm.components import stored
 
 SEPARATORS = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
@@ -99,16 +99,9 @@ def host_verdicts(measured: DataFrame) -> DataFrame:
     )
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    """The rows written to the shared work folder and read back, so that later steps neither recompute nor lose them."""
-    location = new_work_location(df.sparkSession, name)
-    df.write.parquet(location)
-    return df.sparkSession.read.schema(df.schema).parquet(location)
-
-
 def judge(docs: DataFrame) -> DataFrame:
     """doc_id, the measures, ``base_failed`` and ``kept`` for every document."""
-    measured = _stored(measure(docs, "doc_id", "source"), "quality-measures")
+    measured = stored(measure(docs, "doc_id", "source"), "quality-measures")
     hosts = host_verdicts(measured).select("host", "rejected", "failure_rate")
     return measured.join(hosts, F.col("source").eqNullSafe(F.col("host")), "left").select(
         "doc_id",
@@ -123,7 +116,7 @@ def keep_good(docs: DataFrame) -> DataFrame:
 
     Texts are measured a second time instead of being shuffled to meet their verdict.
     """
-    rejected = _stored(
+    rejected = stored(
         host_verdicts(measure(docs, "source")).where("rejected").select("host"), "rejected-hosts"
     )
     passed = measure(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), "text"), "doc").where(
