@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.llm import curriculum_mix, host_quality, near_duplicates, nearest_vectors, repeated_strings, repeated_windows
+from emporium.llm import byte_pair, curriculum_mix, host_quality, near_duplicates, nearest_vectors, repeated_strings, repeated_windows, sequence_packing, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -46,3 +46,30 @@ def without_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates each document belongs to, and which document stands for it."""
     return near_duplicates.duplicate_groups(_table(spark, folder, "documents"))
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of every document's token ids, and a digest of the bytes they decode to."""
+    coder = byte_pair.BytePairs(byte_pair.read_ranks())
+    encoded = coder.encode(_table(spark, folder, "documents"))
+    return encoded.select(
+        "doc.doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(coder.id_bytes(F.col("ids")), 256).alias("ids_sha256"),
+        F.sha2(coder.decode(F.col("ids")), 256).alias("decoded_sha256"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, learnt from four fifths of the labels."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    docs = _table(spark, folder, "documents")
+    model = toxicity.train(docs, _table(spark, folder, "labels").where(~held_out).select("doc_id", "toxic"))
+    return toxicity.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All token ids of the documents, packed into rows of equal length."""
+    return sequence_packing.pack_tokens(_table(spark, folder, "documents"), byte_pair.read_ranks())

@@ -46,17 +46,6 @@ BLOCK_SHINGLES = 1_000_000
 PIECE_BYTES = 4_000_000
 
 
-def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of bounded text size (one text may be longer)."""
-    for batch in batches:
-        _, bounds = tk.text_buffer(batch["text"])
-        at = 0
-        while at < batch.num_rows:
-            to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + PIECE_BYTES, side="right")) - 1)
-            yield batch.slice(at, to - at)
-            at = to
-
-
 def shingle_sets(texts: pa.Array, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingle fingerprints of each text, ascending, in one array with its n + 1 offsets."""
     data, bounds = tk.text_buffer(texts)
@@ -100,7 +89,7 @@ def sketches(items: np.ndarray, offsets: np.ndarray, size: int) -> np.ndarray:
 
 def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Set size, a 128-bit name of the set, and its bands."""
-    for batch in _pieces(batches):
+    for batch in tk.pieces(batches, PIECE_BYTES):
         items, offsets = shingle_sets(batch["text"])
         coordinates = sketches(items, offsets, BANDS * ROWS).reshape(-1, BANDS, ROWS)
         bands = np.zeros(coordinates.shape[:2], np.uint64)
@@ -125,7 +114,7 @@ def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _family_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in _pieces(batches):
+    for batch in tk.pieces(batches, PIECE_BYTES):
         items, offsets = shingle_sets(batch["text"])
         packed = [items[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])]
         yield pa.RecordBatch.from_arrays(

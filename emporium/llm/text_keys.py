@@ -8,6 +8,8 @@ surrogates cannot occur in Spark strings, so every string encodes.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -47,6 +49,17 @@ def text_buffer(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndar
     return flat[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def pieces(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of text at most; a longer text is a batch of its own."""
+    for batch in batches:
+        _, bounds = text_buffer(batch["text"])
+        at = 0
+        while at < batch.num_rows:
+            to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + size, side="right")) - 1)
+            yield batch.slice(at, to - at)
+            at = to
+
+
 class RangeHash:
     """64-bit fingerprints of arbitrary ranges of one byte buffer."""
 
