@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.llm import byte_pair, curriculum_mix, host_quality, near_duplicates, nearest_vectors, repeated_strings, repeated_windows, sequence_packing, toxicity
+from emporium.llm import byte_pair, curriculum_mix, host_quality, near_duplicates, nearest_vectors, page_text, repeated_strings, repeated_windows, sequence_packing, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -73,3 +73,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All token ids of the documents, packed into rows of equal length."""
     return sequence_packing.pack_tokens(_table(spark, folder, "documents"), byte_pair.read_ranks())
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page and its length."""
+    found = page_text.extract_text(_table(spark, folder, "pages"), page_text.train())
+    return found.withColumn("n_chars", F.length("text").cast("long"))

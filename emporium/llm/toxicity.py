@@ -28,7 +28,12 @@ TRAINING_TEXTS = 6000
 LENGTHS = (3, 4, 5, 6)
 TABLE_BITS = 18
 DIMENSIONS = 4
-EPOCHS = 12
+STEPS = 500
+BATCH = 64
+#: An n-gram needs this many training texts to get an embedding.
+MIN_TEXTS = 5
+#: Damps the steps of embeddings with hardly any gradient, those of rare n-grams.
+SMOOTHING = 1e-6
 PIECE_BYTES = 1_000_000
 
 #: Bytes that words consist of: ASCII letters and digits, and all bytes of other characters.
@@ -77,14 +82,21 @@ def fit(texts: pa.Array, labels: np.ndarray, seed: int = 1) -> Model:
         found = np.concatenate([slots[valid] for slots, valid in subwords(*tk.text_buffer(texts.slice(i, 1)))])
         slots, counts = np.unique(found, return_counts=True)
         bags.append((slots, (counts / max(1, len(found))).astype(np.float32)))
+    # N-grams of a few texts only would be learnt by heart, so they keep no embedding.
+    used = np.flatnonzero(np.bincount(np.concatenate([slots for slots, _ in bags]), minlength=1 << TABLE_BITS) >= MIN_TEXTS)
+    if not len(used):
+        return Model(np.zeros(1 << TABLE_BITS), float(np.log(labels.mean() / (1 - labels.mean()))))
+    place = np.full(1 << TABLE_BITS, -1)
+    place[used] = np.arange(len(used))
+    bags = [(place[slots][place[slots] >= 0], counts[place[slots] >= 0]) for slots, counts in bags]
     random = np.random.default_rng(seed)
-    table = random.normal(0, 0.1, (1 << TABLE_BITS, DIMENSIONS)).astype(np.float32)
+    table = random.normal(0, 0.01, (len(used), DIMENSIONS)).astype(np.float32)
     head = random.normal(0, 0.5, (DIMENSIONS, 2)).astype(np.float32)
     bias = np.log([np.mean(labels == 0), np.mean(labels == 1)]).astype(np.float32)
     weights = [table, head, bias]
     first, second, step = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights], 0
-    for epoch in range(EPOCHS):
-        for rows in np.array_split(random.permutation(len(bags)), max(1, len(bags) // 128)):
+    while step < STEPS:
+        for rows in np.array_split(random.permutation(len(bags)), max(1, len(bags) // BATCH)):
             slots = np.concatenate([bags[r][0] for r in rows])
             share = np.concatenate([bags[r][1] for r in rows])[:, None]
             row = np.repeat(np.arange(len(rows)), [len(bags[r][0]) for r in rows])
@@ -95,13 +107,15 @@ def fit(texts: pa.Array, labels: np.ndarray, seed: int = 1) -> Model:
             error[np.arange(len(rows)), labels[rows]] -= 1
             error /= len(rows)
             back = (error @ head.T)[row] * share
-            slope = np.stack([np.bincount(slots, back[:, d], 1 << TABLE_BITS) for d in range(DIMENSIONS)], 1)
+            slope = np.stack([np.bincount(slots, back[:, d], len(used)) for d in range(DIMENSIONS)], 1)
             step += 1
             for w, g, m, v in zip(weights, (slope, mean.T @ error, error.sum(0)), first, second):
                 m += 0.1 * (g - m)
                 v += 0.01 * (g * g - v)
-                w -= 0.05 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-7)
-    return Model((table @ (head[:, 1] - head[:, 0])).astype(np.float64), float(bias[1] - bias[0]))
+                w -= 0.05 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + SMOOTHING)
+    shares = np.zeros(1 << TABLE_BITS)
+    shares[used] = table @ (head[:, 1] - head[:, 0])
+    return Model(shares, float(bias[1] - bias[0]))
 
 
 def train(docs: DataFrame, labels: DataFrame) -> Model:
