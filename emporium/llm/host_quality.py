@@ -114,12 +114,11 @@ def judge(docs: DataFrame) -> DataFrame:
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that pass, with all their columns.
 
-    Texts are measured a second time instead of being shuffled to meet their verdict.
+    They are stored with their measures first, so that texts are measured once and
+    need not be shuffled to meet their host's verdict.
     """
-    rejected = stored(
-        host_verdicts(measure(docs, "source")).where("rejected").select("host"), "rejected-hosts"
-    )
-    passed = measure(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), "text"), "doc").where(
-        "NOT measures.base_failed"
-    )
-    return passed.join(rejected, F.col("doc.source").eqNullSafe(F.col("host")), "left_anti").select("doc.*")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), "source", "text")
+    measured = stored(measure(rows, "doc", "source"), "measured-documents")
+    rejected = stored(host_verdicts(measured).where("rejected").select("host"), "rejected-hosts")
+    passed = measured.where("NOT measures.base_failed")
+    return passed.join(rejected, F.col("source").eqNullSafe(F.col("host")), "left_anti").select("doc.*")
