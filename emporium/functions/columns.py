@@ -6,6 +6,8 @@ code generation; none of them is a Python UDF.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -110,3 +112,8 @@ def round_half_up(c: Column | str, scale: int = 2) -> Column:
 def exact_ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """numerator / denominator as a double, NULL when the denominator is 0 or NULL."""
     return F.try_divide(col(numerator).cast("double"), col(denominator).cast("double"))
+
+
+def timestamp_literal(value: dt.datetime) -> Column:
+    """A wall-clock time as a constant, the same in every time zone of the process and the session."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

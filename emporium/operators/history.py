@@ -24,6 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from emporium.functions.columns import timestamp_literal
 from emporium.operators.relational import keep_max_per_key
 
 VALID_FROM = "valid_from"
@@ -61,7 +62,7 @@ def snapshot(
     """
     keys, tracked = list(keys), list(tracked)
     cols = keys + tracked
-    ts = F.lit(as_of).cast("timestamp_ntz")
+    ts = timestamp_literal(as_of)
     cur = current.select(*cols).withColumn("_present", F.lit(True))
     if history is None:
         return cur.select(*cols, ts.alias(VALID_FROM), F.lit(None).cast("timestamp_ntz").alias(VALID_TO))
@@ -129,8 +130,8 @@ def replay_monthly(
     """
     keys, tracked, tie_break = list(keys), list(tracked), list(tie_break)
     ts = F.col(event_time)
-    first_ts = F.lit(first_run).cast("timestamp_ntz")
-    last_ts = F.lit(last_run).cast("timestamp_ntz")
+    first_ts = timestamp_literal(first_run)
+    last_ts = timestamp_literal(last_run)
     next_start = F.add_months(F.trunc(ts, "month"), 1).cast("timestamp_ntz")
     tagged = (
         events.where(ts.isNotNull() & (ts < last_ts))
@@ -171,7 +172,7 @@ def point_in_time_join(
         F.col(key).alias("_hk"),
         *[F.col(c).alias(f"_h_{c}") for c in history.columns if c != key],
     )
-    end = F.coalesce(F.col(f"_h_{VALID_TO}"), F.lit(OPEN_END).cast("timestamp_ntz"))
+    end = F.coalesce(F.col(f"_h_{VALID_TO}"), timestamp_literal(OPEN_END))
     cond = (
         (F.col(key) == F.col("_hk"))
         & (F.col(f"_h_{VALID_FROM}") <= F.col(ts))
@@ -189,7 +190,7 @@ def integrity_violations(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     over one key's versions, which a history keeps few per key.
     """
     keys = list(keys)
-    far = F.lit(OPEN_END).cast("timestamp_ntz")
+    far = timestamp_literal(OPEN_END)
     end = F.coalesce(F.col(VALID_TO), far)
     # Versions that end before they start hold no instant and overlap nothing.
     real_end = F.when(end > F.col(VALID_FROM), end)

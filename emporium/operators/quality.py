@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from emporium.functions.columns import timestamp_literal
 # ------------------------------------------------------------ violation queries
 
 
@@ -78,7 +79,7 @@ def required_when_violations(df: DataFrame, condition: Column, column: str, outp
 
 def not_future_violations(df: DataFrame, column: str, today: dt.date, output: Sequence[str]) -> DataFrame:
     """Rows whose ``column`` is after the midnight that starts ``today``; NULL passes."""
-    midnight = F.lit(dt.datetime(today.year, today.month, today.day)).cast("timestamp_ntz")
+    midnight = timestamp_literal(dt.datetime(today.year, today.month, today.day))
     return df.where(F.col(column) > midnight).select(*output)
 
 
@@ -126,7 +127,7 @@ def freshness(
     error_after_hours: int,
 ) -> DataFrame:
     """Newest value at or before ``as_of``, its age in whole hours and pass, warn or error."""
-    at = F.lit(as_of).cast("timestamp_ntz")
+    at = timestamp_literal(as_of)
     newest = df.where(F.col(column) <= at).agg(F.max(column).alias("newest"))
     micros = F.unix_micros(at.cast("timestamp")) - F.unix_micros(F.col("newest").cast("timestamp"))
     age = F.floor(micros / F.lit(3_600_000_000)).cast("bigint")

@@ -1,4 +1,4 @@
-"""Reusable relational operators: size-checked broadcast, lookups, reductions.
+"""Reusable relational operators: reductions and ranks.
 
 These are small compositions of built-in DataFrame operations.  They exist so
 that every dataset uses the same, scale-safe pattern for the same problem.
@@ -11,23 +11,6 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest number of rows a lookup table may have to be broadcast by hint.
-# Anything bigger is left to the planner and adaptive execution, which
-# broadcast only when the measured size is under the session threshold.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only when the table is proven to hold at most ``max_rows`` rows.
-
-    The proof reads at most ``max_rows + 1`` rows, so it stays cheap even when the
-    table turns out to be large; a large table is returned unhinted and joins by
-    shuffle.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Drop rows that repeat another row in every column (NULL equal to NULL)."""
@@ -61,24 +44,6 @@ def count_not_null(cols: Iterable[str]) -> Column:
     return sum((F.col(c).isNotNull().cast("int") for c in cols), F.lit(0))
 
 
-def lookup_with_default(
-    df: DataFrame,
-    lookup: DataFrame,
-    left_key: str,
-    right_key: str,
-    value: str,
-    alias: str,
-    default: str = "Unknown",
-) -> DataFrame:
-    """Left-join ``lookup`` and take ``value``, or ``default`` when there is no match.
-
-    The lookup must be unique on ``right_key``; then no left row is lost or repeated.
-    """
-    right = lookup.select(F.col(right_key).alias("_lk"), F.col(value).alias("_lv"))
-    joined = df.join(right, df[left_key] == right["_lk"], "left")
-    return joined.withColumn(alias, F.coalesce(F.col("_lv"), F.lit(default))).drop("_lk", "_lv")
-
-
 def global_rank(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Add ``name``: the 1-based position of each row in the total order ``order``.
 

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emporium.functions.columns import timestamp_literal
 from emporium.operators import history as H
 from emporium.operators.relational import keep_max_per_key
 from emporium.plans import marts
@@ -50,7 +51,7 @@ def address_as_of(customers: DataFrame, orders: DataFrame, as_of: dt.datetime) -
     Only customer rows referenced by those orders take part, so people whose
     first order is later are absent from the run.
     """
-    before = orders.where(F.col("purchased_at") < F.lit(as_of).cast("timestamp_ntz"))
+    before = orders.where(F.col("purchased_at") < timestamp_literal(as_of))
     referenced = customers.join(before.select("customer_id").distinct(), "customer_id", "left_semi")
     return latest_customer_address(referenced, before)
 

@@ -19,7 +19,6 @@ from emporium.functions.columns import (
     money_total,
     surrogate_key,
 )
-from emporium.operators.relational import bounded_broadcast
 
 TOTAL = "decimal(38,2)"
 
@@ -98,11 +97,7 @@ def order_items_enriched(items: DataFrame, products: DataFrame, translation: Dat
     category = products.select(
         F.col("product_id").alias("_pid"), F.col("product_category_pt").alias("_pt")
     ).join(
-        bounded_broadcast(
-            translation.select(
-                F.col("product_category_pt").alias("_tpt"), F.col("product_category_en").alias("_en")
-            )
-        ),
+        translation.select(F.col("product_category_pt").alias("_tpt"), F.col("product_category_en").alias("_en")),
         F.col("_pt") == F.col("_tpt"),
         "left",
     ).select("_pid", "_en")
@@ -243,9 +238,7 @@ def fct_payments(payments: DataFrame, orders: DataFrame) -> DataFrame:
 
 def dim_products(products: DataFrame, translation: DataFrame) -> DataFrame:
     """One row per product with its English category ('Unknown' when missing) and volume."""
-    t = bounded_broadcast(
-        translation.select(F.col("product_category_pt").alias("_tpt"), F.col("product_category_en").alias("_en"))
-    )
+    t = translation.select(F.col("product_category_pt").alias("_tpt"), F.col("product_category_en").alias("_en"))
     j = products.join(t, products["product_category_pt"] == t["_tpt"], "left")
     return j.select(
         surrogate_key("product_id").alias("product_key"),

@@ -292,7 +292,6 @@ def monthly_revenue_by_category(item_fact: DataFrame) -> DataFrame:
     )
     agg = lines.groupBy(year_month("order_date").alias("year_month"), "product_category").agg(
         F.count(F.lit(1)).alias("item_lines"),
-        F.count_distinct("order_id").alias("orders"),
         money_total("item_price").alias("revenue"),
         money_total("freight_value").alias("freight"),
     )
@@ -433,7 +432,6 @@ def seller_monthly_sales(item_fact: DataFrame) -> DataFrame:
     lines = item_fact.dropDuplicates().where(F.col("seller_id").isNotNull() & F.col("order_date").isNotNull())
     return lines.groupBy("seller_id", year_month("order_date").alias("year_month")).agg(
         F.count(F.lit(1)).alias("item_lines"),
-        F.count_distinct("order_id").alias("orders"),
         money_total("item_price").alias("revenue"),
         money_total("freight_value").alias("freight"),
         F.count_distinct("product_category").alias("categories"),
@@ -516,12 +514,11 @@ def top_products_per_category(item_fact: DataFrame, k: int = 5) -> DataFrame:
     per_product = lines.groupBy("product_category", "product_id").agg(
         money_total("item_price").alias("revenue"),
         F.count(F.lit(1)).alias("item_lines"),
-        F.count_distinct("order_id").alias("orders"),
     )
     w = Window.partitionBy("product_category").orderBy(F.col("revenue").desc(), F.col("product_id").asc())
     ranked = per_product.withColumn("rank", F.row_number().over(w))
     return ranked.where(F.col("rank") <= k).select(
-        "product_category", F.col("rank").cast("int").alias("rank"), "product_id", "revenue", "item_lines", "orders"
+        "product_category", F.col("rank").cast("int").alias("rank"), "product_id", "revenue", "item_lines"
     )
 
 
@@ -529,7 +526,7 @@ def untranslated_categories(items: DataFrame, products: DataFrame, translation:
     """Categories whose products end up 'Unknown', with their products, lines and revenue.
 
     One row per Portuguese category as staged (NULL for products with none) that
-    has no English name, with why: 'no_category' or 'no_translation'.  Product and
+    has no English name.  Product and
     line counts include products that sell nothing.
     """
     t = translation.select(F.col("product_category_pt").alias("_tpt")).distinct()
@@ -545,5 +542,4 @@ def untranslated_categories(items: DataFrame, products: DataFrame, translation:
         F.coalesce(F.sum("_lines"), F.lit(0)).cast("bigint").alias("item_lines"),
         F.coalesce(F.sum("_rev"), F.lit(0)).cast("decimal(38,2)").alias("revenue"),
     )
-    reason = F.when(F.col("product_category_pt").isNull(), "no_category").otherwise("no_translation")
-    return agg.select("product_category_pt", reason.alias("reason"), "products", "item_lines", "revenue")
+    return agg.select("product_category_pt", "products", "item_lines", "revenue")

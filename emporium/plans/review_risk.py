@@ -20,7 +20,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emporium.functions.columns import timestamp_literal
 from emporium.plans.reports import one_row_per_order
+from emporium.sources.store import new_work_location
 
 LOW_SCORE_BELOW = 3
 # Orders purchased in the last HELD_OUT_DAYS before the newest purchase are held out.
@@ -75,7 +77,7 @@ def order_features(fact: DataFrame) -> DataFrame:
     }
     label = F.when(F.col("review_score").isNotNull(), (F.col("review_score") < LOW_SCORE_BELOW).cast("double"))
     held_out = F.lit(False) if start is None else F.coalesce(
-        F.col("purchased_at") >= F.lit(start).cast("timestamp_ntz"), F.lit(False)
+        F.col("purchased_at") >= timestamp_literal(start), F.lit(False)
     )
     return orders.select(
         "order_id",
@@ -121,6 +123,15 @@ def held_out_auc(model: PipelineModel, features: DataFrame) -> float:
 
 
 def low_review_risk(fact: DataFrame) -> DataFrame:
-    """Fit on the training sample and score every delivered order."""
-    features = order_features(fact)
-    return score(fit(features), features)
+    """Fit on the training sample and score every delivered order.
+
+    The features are stored once for fitting and scoring.  Scoring uses the model as
+    saved and loaded again: a freshly fitted one still holds its training session,
+    which cannot always be sent to the tasks.
+    """
+    spark = fact.sparkSession
+    location = new_work_location(spark, "low-review-risk")
+    order_features(fact).write.parquet(f"{location}/features")
+    features = spark.read.parquet(f"{location}/features")
+    fit(features).save(f"{location}/model")
+    return score(PipelineModel.load(f"{location}/model"), features)

@@ -72,11 +72,16 @@ def _each_batch(
 
 
 def await_stream(query: StreamingQuery, timeout_seconds: int | None = None) -> None:
-    """Wait for a query (a drained ``availableNow`` query stops on its own) and surface its failure."""
+    """Wait for a query (a drained ``availableNow`` query stops on its own) and surface its failure.
+
+    A query that is still running after ``timeout_seconds`` is stopped and raises
+    TimeoutError, so that no one reads a result of which a part is missing.
+    """
     if timeout_seconds is None:
         query.awaitTermination()
-    else:
-        query.awaitTermination(timeout_seconds)
+    elif not query.awaitTermination(timeout_seconds):
+        query.stop()
+        raise TimeoutError(f"the stream had not ended after {timeout_seconds} seconds")
     if query.exception() is not None:
         raise query.exception()
 

@@ -107,10 +107,10 @@ def test_stored_customer_history_matches_the_snapshot_chain_and_keeps_old_months
         cols = customers.HISTORY_COLUMNS
         assert stored.columns == cols
         assert _null_safe_rows(stored, cols) == _null_safe_rows(expected, cols)
-        if as_of == dt.datetime(2023, 2, 1):
-            january = [e for e in store.table.manifest().entries if e[0] == "2023-01"]
-    # Versions closed in January were written once and never rewritten.
-    assert january and [e for e in store.table.manifest().entries if e[0] == "2023-01"] == january
+        if as_of == dt.datetime(2023, 2, 15):
+            february = [e for e in store.table.manifest().entries if e[0] == "2023-02"]
+    # Versions closed in February were written once and never rewritten.
+    assert february and [e for e in store.table.manifest().entries if e[0] == "2023-02"] == february
     # Repeating the last run changes nothing; an earlier run time is refused.
     before = store.table.manifest().version
     store.apply(spark.createDataFrame(runs[-1][1], schema), runs[-1][0])
