@@ -22,7 +22,7 @@ are documents like any others, so they remove each other's text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -49,8 +49,8 @@ def _window_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(backward[:n], forward[width - 1 : width - 1 + n])
 
 
-def _suffixes(data: np.ndarray, bounds: np.ndarray, length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """For pieces of a buffer: offset, valid suffix starts, the anchor position of each, and all anchor fingerprints."""
+def _suffixes(data: np.ndarray, bounds: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For pieces of a buffer: valid suffix starts, the anchor position of each, and the anchors with their fingerprints."""
     anchor = min(ANCHOR, length)
     inside = tk.runs_inside(bounds, length, len(data) - length + 1)
     for at in range(0, len(inside), PIECE_BYTES):
@@ -60,8 +60,9 @@ def _suffixes(data: np.ndarray, bounds: np.ndarray, length: int) -> Iterator[tup
         keys = tk.mix(tk.RangeHash(data[at : at + PIECE_BYTES + length - 1]).fixed(anchor))
         # The hash decides in the upper half of a value, the position (the first of equals) in the lower one.
         ranked = (keys & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(keys), dtype=np.uint64)
-        lowest = _window_minimum(ranked, length - anchor + 1) & np.uint64(0xFFFFFFFF)
-        yield at, starts, lowest[starts].astype(np.int64), keys
+        lowest = (_window_minimum(ranked, length - anchor + 1)[starts] & np.uint64(0xFFFFFFFF)).astype(np.int32)
+        own = lowest[np.diff(lowest, prepend=-1) != 0]  # a window's anchor never lies before the previous one's
+        yield (starts + at).astype(np.int64), lowest + np.int64(at), own + np.int64(at), keys[own]
 
 
 class SuffixFamily:
@@ -112,17 +113,14 @@ def _scan_batches(batches: list[bytes]) -> list[bytes]:
     return [bits(hit(repeated, _unpack(batch))) for batch in batches]
 
 
-def _anchors(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+def _anchors(pieces: Iterable[tuple]) -> tuple[np.ndarray, np.ndarray]:
     """Positions and fingerprints of the chunk's anchors, sorted by fingerprint."""
-    at, key = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
-    for offset, _, anchor, keys in _suffixes(data, bounds, length):
-        anchor = np.unique(anchor)
-        at.append(anchor + offset)
-        key.append(keys[anchor])
-    at, first = np.unique(np.concatenate(at), return_index=True)
-    key = np.concatenate(key)[first]
-    order = np.argsort(key, kind="stable")
-    return at[order], key[order]
+    pieces = list(pieces)
+    at = np.concatenate([np.zeros(0, np.int64), *[piece[2] for piece in pieces]])
+    key = np.concatenate([np.zeros(0, np.uint64), *[piece[3] for piece in pieces]])
+    at, first = np.unique(at, return_index=True)  # neighbouring pieces can share an anchor
+    order = np.argsort(key[first], kind="stable")
+    return at[order], key[first][order]
 
 
 def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, carry: bool = False) -> DataFrame:
@@ -135,21 +133,23 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, carry: bool =
     parts = chunks.count
 
     def ask_anchors(texts: pa.Table, _: dict[int, bytes]) -> dict[int, bytes]:
-        _, keys = _anchors(*tk.text_buffer(texts["text"]), length)
+        _, keys = _anchors(_suffixes(*tk.text_buffer(texts["text"]), length))
         return {part: _pack(keys[a:b]) for part, a, b in key_ranges(keys, parts)}
 
     def candidates(data: np.ndarray, bounds: np.ndarray, replies: dict[int, bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Starts and keys of the suffixes at repeated anchors, sorted by key."""
-        at, keys = _anchors(data, bounds, length)
+        pieces = list(_suffixes(data, bounds, length))
+        at, keys = _anchors(pieces)
         repeated = np.zeros(len(data), bool)
         repeated[at[range_flags(keys, parts, replies)]] = True
         starts, found = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
-        for offset, begin, anchor, _ in _suffixes(data, bounds, length):
-            begin = begin[repeated[anchor + offset]]
+        for begin, anchor, _, _ in pieces:
+            begin = begin[repeated[anchor]]
             if len(begin):
-                hashed = tk.RangeHash(data[offset : offset + PIECE_BYTES + length - 1], seed=12)
-                starts.append(begin + offset)
-                found.append(tk.mix(hashed.of(begin, begin + length)))
+                offset = begin[0]
+                hashed = tk.RangeHash(data[offset : begin[-1] + length], seed=12)
+                starts.append(begin)
+                found.append(tk.mix(hashed.of(begin - offset, begin - offset + length)))
         starts, found = np.concatenate(starts), np.concatenate(found)
         order = np.argsort(found, kind="stable")
         return starts[order], found[order]
