@@ -66,25 +66,37 @@ def _suffixes(data: np.ndarray, bounds: np.ndarray, length: int) -> Iterator[tup
 
 
 class SuffixFamily:
-    """Sorted suffix arrays of geometrically growing size, and the keys found more than once."""
+    """Sorted suffix arrays of geometrically growing size, and the keys found more than once.
+
+    A key is filed once, in the level where it first arrived, so levels share none.
+    """
 
     def __init__(self):
         self.levels: list[np.ndarray] = []
         self.matches: list[np.ndarray] = []
 
     def add(self, batch: np.ndarray) -> None:
-        """Scan a new batch's sorted suffix keys against themselves and every level, then file them."""
-        self.matches.append(np.unique(batch[1:][batch[1:] == batch[:-1]]))
-        batch = np.unique(batch)
+        """Scan a new batch's sorted suffix keys against themselves and every level, then file the new ones."""
+        again = batch[1:] == batch[:-1]
+        self.matches.append(batch[1:][again])
+        batch = batch[np.concatenate([np.ones(min(len(batch), 1), bool), ~again])]
         for level in self.levels:
-            self.matches.append(batch[hit(level, batch)])
+            known = hit(level, batch)
+            self.matches.append(batch[known])
+            batch = batch[~known]
         self.levels.append(batch)
         while len(self.levels) > 1 and len(self.levels[-2]) < 2 * len(self.levels[-1]):
             last = self.levels.pop()
-            self.levels[-1] = np.union1d(self.levels[-1], last)
+            self.levels[-1] = _merged([self.levels[-1], last])
 
     def repeated(self) -> np.ndarray:
-        return np.unique(np.concatenate(self.matches)) if self.matches else np.zeros(0, np.uint64)
+        keys = _merged([np.zeros(0, np.uint64), *self.matches])
+        return keys[np.diff(keys, prepend=~keys[:1]) != 0]
+
+
+def _merged(arrays: list[np.ndarray]) -> np.ndarray:
+    """Sorted arrays as one; the stable sort merges the sorted runs that it finds."""
+    return np.sort(np.concatenate(arrays), kind="stable")
 
 
 def _pack(keys: np.ndarray) -> bytes:
@@ -119,7 +131,7 @@ def _anchors(pieces: Iterable[tuple]) -> tuple[np.ndarray, np.ndarray]:
     at = np.concatenate([np.zeros(0, np.int64), *[piece[2] for piece in pieces]])
     key = np.concatenate([np.zeros(0, np.uint64), *[piece[3] for piece in pieces]])
     at, first = np.unique(at, return_index=True)  # neighbouring pieces can share an anchor
-    order = np.argsort(key[first], kind="stable")
+    order = np.argsort(key[first])
     return at[order], key[first][order]
 
 
@@ -151,7 +163,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, carry: bool =
                 starts.append(begin)
                 found.append(tk.mix(hashed.of(begin - offset, begin - offset + length)))
         starts, found = np.concatenate(starts), np.concatenate(found)
-        order = np.argsort(found, kind="stable")
+        order = np.argsort(found)
         return starts[order], found[order]
 
     def ask_suffixes(texts: pa.Table, replies: dict[int, bytes]) -> dict[int, bytes]:
