@@ -26,7 +26,6 @@ import heapq
 import json
 import os
 import zlib
-from array import array
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -144,6 +143,23 @@ def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
+class _PackedIds(dict):
+    """A task's memory of words and their packed ids: the common words, and others as they come."""
+
+    def __init__(self, ranks: dict[bytes, int], common: dict[str, list[int]]):
+        super().__init__((word, np.array(ids, "<u4").tobytes()) for word, ids in common.items())
+        self._ranks, self._rare = ranks, []
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self._rare) >= MEMORY_WORDS:
+            for rare in self._rare:
+                del self[rare]
+            self._rare.clear()
+        packed = self[word] = np.array(merge_word(word.encode(), self._ranks), "<u4").tobytes()
+        self._rare.append(word)
+        return packed
+
+
 class BytePairs:
     """Encoder and decoder for one rank file."""
 
@@ -159,50 +175,37 @@ class BytePairs:
         return {row["word"]: row["ids"] for row in encoded.collect()}
 
     def encode(self, docs: DataFrame, common: int = COMMON_WORDS) -> DataFrame:
-        """Each input row as the struct ``doc``, with the ``ids`` of its text."""
+        """Each input row as the struct ``doc``, with the ``ids`` of its text.
+
+        ``packed`` holds the same ids as unsigned 32-bit integers, least significant byte first.
+        """
         shared = docs.sparkSession.sparkContext.broadcast((self.ranks, self.common_words(docs, common)))
 
         def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            ranks, known = shared.value
+            ranks, common_ids = shared.value
             cut = regex.compile(SPLIT.replace("IsWhite_Space", "White_Space")).findall
-            rare: dict[str, list[int]] = {}
+            packed_ids = _PackedIds(ranks, common_ids)
             for batch in batches:
                 for row in range(0, batch.num_rows, 256):
                     part = batch.slice(row, 256)
-                    flat, offsets = array("i"), [0]
-                    for text in part["text"].to_pylist():
-                        for word in cut(text or ""):
-                            ids = known.get(word) or rare.get(word)
-                            if ids is None:
-                                ids = merge_word(word.encode(), ranks)
-                                if len(rare) >= MEMORY_WORDS:
-                                    rare.clear()
-                                rare[word] = ids
-                            flat.extend(ids)
-                        offsets.append(len(flat))
-                    ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(flat, np.int32) if flat else [], pa.int32()))
-                    yield pa.RecordBatch.from_arrays([part["doc"], ids], ["doc", "ids"])
+                    packed = [b"".join(map(packed_ids.__getitem__, cut(text or ""))) for text in part["text"].to_pylist()]
+                    offsets = np.cumsum([0, *map(len, packed)]) // 4
+                    flat = np.frombuffer(b"".join(packed), "<i4")
+                    ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat, pa.int32()))
+                    yield pa.RecordBatch.from_arrays([part["doc"], ids, pa.array(packed, pa.binary())], ["doc", "ids", "packed"])
 
         rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), "text")
-        return rows.mapInArrow(encoded, T.StructType([rows.schema["doc"], T.StructField("ids", T.ArrayType(T.IntegerType()))]))
-
-    def _by_id(self, text_of: Callable[[bytes, int], str]) -> Column:
-        values: list[str | None] = [None] * (max(self.ranks.values()) + 1)
-        for piece, rank in self.ranks.items():
-            values[rank] = text_of(piece, rank)
-        return F.from_json(F.lit(json.dumps(values)), "array<string>")
+        return rows.mapInArrow(
+            encoded, T.StructType([rows.schema["doc"]]).add("ids", T.ArrayType(T.IntegerType())).add("packed", T.BinaryType())
+        )
 
     def decode(self, ids: Column) -> Column:
         """The bytes that ids stand for."""
-        return _joined_bytes(ids, self._by_id(lambda piece, _: piece.hex()))
-
-    def id_bytes(self, ids: Column) -> Column:
-        """Ids as unsigned 32-bit integers, least significant byte first."""
-        return _joined_bytes(ids, self._by_id(lambda _, rank: rank.to_bytes(4, "little").hex()))
-
-
-def _joined_bytes(ids: Column, hex_by_id: Column) -> Column:
-    return F.unhex(F.array_join(_let(hex_by_id, lambda table: F.transform(ids, lambda i: F.get(table, i))), ""))
+        pieces: list[str | None] = [None] * (max(self.ranks.values()) + 1)
+        for piece, rank in self.ranks.items():
+            pieces[rank] = piece.hex()
+        by_id = F.from_json(F.lit(json.dumps(pieces)), "array<string>")
+        return F.unhex(F.array_join(_let(by_id, lambda table: F.transform(ids, lambda i: F.get(table, i))), ""))
 
 
 def split_words(text: Column) -> Column:

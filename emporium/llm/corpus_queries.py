@@ -55,7 +55,7 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return encoded.select(
         "doc.doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(coder.id_bytes(F.col("ids")), 256).alias("ids_sha256"),
+        F.sha2("packed", 256).alias("ids_sha256"),
         F.sha2(coder.decode(F.col("ids")), 256).alias("decoded_sha256"),
     )
 

@@ -138,6 +138,7 @@ def test_byte_pairs_match_a_public_encoder(docs, rows):
     encoded = coder.encode(docs, common=50)
     got = result(encoded.select("doc.doc_id", "ids", coder.decode(F.col("ids")).alias("bytes")), "doc_id", "ids", "bytes")
     assert got == sorted(((i, known.encode_ordinary(t or ""), bytearray((t or "").encode())) for i, t, *_ in rows), key=repr)
+    assert all(np.frombuffer(row.packed, "<u4").tolist() == row.ids for row in encoded.select("ids", "packed").collect())
 
     packed = sequence_packing.pack_tokens(docs.where("doc_id <> 3"), ranks, 64).collect()
     parts = collections.defaultdict(dict)
