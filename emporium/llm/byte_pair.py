@@ -25,6 +25,8 @@ import base64
 import heapq
 import json
 import os
+import re
+import struct
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 
@@ -40,9 +42,13 @@ SPLIT = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{IsWhite_Space}\p{L}\p{N}]+"
     r"|\p{IsWhite_Space}+(?!\P{IsWhite_Space})|\p{IsWhite_Space}+"
 )
+#: The same for texts of ASCII characters alone, which the standard library splits faster.
+ASCII_SPLIT = r"'(?:[stmd]|re|ve|ll)| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+"
 COMMON_WORDS = 100_000
 #: Ids of other words that a task remembers; it starts afresh when there are more.
 MEMORY_WORDS = 300_000
+#: Bytes of the longest word whose merges are searched for in a list.
+SHORT_WORD = 64
 _BUCKETS = 1 << 16
 
 
@@ -110,9 +116,30 @@ def fold_word(word: Column, ranks: Column) -> Column:
 
 
 def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The ids of one word, with a heap of the possible merges, so that very long words stay cheap."""
+    """The ids of one word."""
     if word in ranks:
         return [ranks[word]]
+    return _merge_by_list(word, ranks) if len(word) <= SHORT_WORD else _merge_by_heap(word, ranks)
+
+
+def _merge_by_list(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Merges found by a search through all pairs, the quickest way for few of them."""
+    none = 1 << 32  # above every id
+    parts = [word[i : i + 1] for i in range(len(word))]
+    pairs = [ranks.get(word[i : i + 2], none) for i in range(len(word) - 1)]
+    while pairs and (lowest := min(pairs)) < none:
+        at = pairs.index(lowest)
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        del pairs[at]
+        if at:
+            pairs[at - 1] = ranks.get(parts[at - 1] + parts[at], none)
+        if at < len(pairs):
+            pairs[at] = ranks.get(parts[at] + parts[at + 1], none)
+    return [ranks[part] for part in parts]
+
+
+def _merge_by_heap(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Merges taken from a heap, so that very long words stay cheap."""
     size = len(word)
     ends, before = list(range(1, size + 1)), list(range(-1, size))
     merges: list[tuple[int, int, int]] = []
@@ -147,7 +174,7 @@ class _PackedIds(dict):
     """A task's memory of words and their packed ids: the common words, and others as they come."""
 
     def __init__(self, ranks: dict[bytes, int], common: dict[str, list[int]]):
-        super().__init__((word, np.array(ids, "<u4").tobytes()) for word, ids in common.items())
+        super().__init__((word, struct.pack(f"<{len(ids)}I", *ids)) for word, ids in common.items())
         self._ranks, self._rare = ranks, []
 
     def __missing__(self, word: str) -> bytes:
@@ -155,7 +182,8 @@ class _PackedIds(dict):
             for rare in self._rare:
                 del self[rare]
             self._rare.clear()
-        packed = self[word] = np.array(merge_word(word.encode(), self._ranks), "<u4").tobytes()
+        ids = merge_word(word.encode(), self._ranks)
+        packed = self[word] = struct.pack(f"<{len(ids)}I", *ids)
         self._rare.append(word)
         return packed
 
@@ -183,12 +211,18 @@ class BytePairs:
 
         def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ranks, common_ids = shared.value
-            cut = regex.compile(SPLIT.replace("IsWhite_Space", "White_Space")).findall
+            any_words = regex.compile(SPLIT.replace("IsWhite_Space", "White_Space")).findall
+            ascii_words = re.compile(ASCII_SPLIT, re.ASCII).findall
+
+            def ids_of(text: str) -> bytes:
+                words = ascii_words(text) if text.isascii() else any_words(text)
+                return b"".join(map(packed_ids.__getitem__, words))
+
             packed_ids = _PackedIds(ranks, common_ids)
             for batch in batches:
                 for row in range(0, batch.num_rows, 256):
                     part = batch.slice(row, 256)
-                    packed = [b"".join(map(packed_ids.__getitem__, cut(text or ""))) for text in part["text"].to_pylist()]
+                    packed = [ids_of(text or "") for text in part["text"].to_pylist()]
                     offsets = np.cumsum([0, *map(len, packed)]) // 4
                     flat = np.frombuffer(b"".join(packed), "<i4")
                     ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat, pa.int32()))

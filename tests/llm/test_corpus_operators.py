@@ -129,6 +129,22 @@ def test_mix_meets_targets(spark):
     assert total.target.sum() == pytest.approx(got["size"].sum())
 
 
+def test_words_are_split_and_merged_alike_on_every_path():
+    import random
+    import re
+
+    import regex
+
+    draw = random.Random(5)
+    ranks = byte_pair.read_ranks()
+    any_words = regex.compile(byte_pair.SPLIT.replace("IsWhite_Space", "White_Space"))
+    for _ in range(3000):
+        text = "".join(draw.choices([*map(chr, range(128)), "'s", "'ll", "  ", "the", " in", "12"], k=draw.randrange(30)))
+        assert re.findall(byte_pair.ASCII_SPLIT, text, re.ASCII) == any_words.findall(text)
+        word = text.encode() or b"a"
+        assert byte_pair._merge_by_list(word, ranks) == byte_pair._merge_by_heap(word, ranks)
+
+
 def test_byte_pairs_match_a_public_encoder(docs, rows):
     import tiktoken
 
