@@ -21,8 +21,8 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    return near_duplicates.keep_one_of_each(docs)
+    """One document of each group of near-duplicates, which share 80 % of their five-word shingles."""
+    return near_duplicates.keep_one_of_each(docs, shingle=5, similarity=80)
 
 
 def repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -45,7 +45,7 @@ def without_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates each document belongs to, and which document stands for it."""
-    return near_duplicates.duplicate_groups(_table(spark, folder, "documents"))
+    return near_duplicates.duplicate_groups(_table(spark, folder, "documents"), shingle=3, similarity=85)
 
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from emporium.llm import (
     byte_pair, chunk_exchange, curriculum_mix, host_quality, near_duplicates, nearest_vectors, page_text,
     repeated_strings, repeated_windows, sequence_packing, toxicity,
@@ -103,6 +104,21 @@ def test_near_duplicates_match_all_pairs(docs, rows):
     assert near_duplicates.keep_one_of_each(docs).columns == docs.columns
 
 
+def test_corpus_keeps_one_of_documents_that_share_five_word_shingles(spark):
+    words = [f"w{i}" for i in range(200)]
+    passage = [f"new{i}" if 50 <= i < 67 else w for i, w in enumerate(words)]  # 0.81 of the five-word shingles, 0.82 of the three-word ones
+    scattered = [f"new{i}" if i % 40 == 20 else w for i, w in enumerate(words)]  # 0.77 and 0.86
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate([words, passage, scattered])], "doc_id long, text string")
+    assert result(corpus_pipeline.near_duplicate(spark, docs, ""), "doc_id") == [(0,), (2,)]
+    assert result(near_duplicates.keep_one_of_each(docs, shingle=3, similarity=85), "doc_id") == [(0,), (1,)]
+
+
+@pytest.mark.parametrize("similarity", [50, 80, 85, 95, 100])
+def test_bands_find_pairs_at_the_similarity_asked_for(similarity):
+    bands, rows = near_duplicates.banding(similarity)
+    assert (1 - (similarity / 100) ** rows) ** bands <= near_duplicates.MISSED
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(1, 200).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
     assert result(connected_components(links), "id", "component") == sorted(((i, 0) for i in range(200)), key=repr)
