@@ -11,7 +11,10 @@ the menus, headers, footers, side columns, notices, adverts, forms and reader
 comments that sites put there, in varying order and with varying names.
 
 A null page is empty.  Text outside any element is a block like others.  Tags that
-are never closed end with their parent.  Pages of any length are read whole.
+are never closed end with their parent.  Pages of any length are read whole.  As in
+browsers, a head needs no end tag, drawings and formulas end at the first tag that
+cannot stand in them, and a script or another raw element without its end tag hides
+what follows.
 """
 
 from __future__ import annotations
@@ -34,9 +37,13 @@ BATCH_PAGES = 32
 
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_HIDDEN = "script|style|template|noscript|iframe|svg|math|textarea|select|head"
+_RAW = "script|style|template|noscript|iframe|textarea|select|title"
+_RAW_END = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in _RAW.split("|")}
+#: HTML tags that end a drawing or formula, unless they stand in one of the elements there that hold HTML.
+_ENDS_DRAWING = frozenset("b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu meta nobr ol p pre ruby s small span strong strike sub sup table tt u ul var".split())
+_HOLDS_HTML = frozenset("foreignobject desc annotation-xml mi mo mn ms mtext".split())
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<hidden>{_HIDDEN})(?=[\s/>]).*?(?:</(?P=hidden)\s*>|\Z)|<[!?][^>]*>"
+    rf"<!--.*?(?:-->|\Z)|<(?P<raw>{_RAW})(?=[\s/>])[^>]*(?:>|\Z)|<[!?][^>]*>"
     r"""|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:"[^"]*"|'[^']*'|[^"'>])*)>""",
     re.S | re.I,
 )
@@ -48,6 +55,7 @@ _CLOSED_BY_NEXT = {"p": "p", "li": "li", "dt": "dd", "dd": "dt", "tr": "tr", "td
 def blocks(page: str) -> list[tuple[str, tuple[str, ...], float]]:
     """(text, names on the tag path, share of the text in links) of every block with text, in page order."""
     found, pieces, links, stack, in_link = [], [], 0, [], False
+    drawing: list[str] = []  # open elements from <svg> or <math> on
 
     def end_block() -> None:
         nonlocal links
@@ -59,14 +67,36 @@ def blocks(page: str) -> list[tuple[str, tuple[str, ...], float]]:
         links = 0
 
     at = 0
-    for token in _TOKEN.finditer(page):
-        if token.start() > at:
+    while token := _TOKEN.search(page, at):
+        if token.start() > at and not drawing:
             pieces.append(page[at : token.start()])
             links += in_link * (token.start() - at)
         at = token.end()
+        if token["raw"] and not (drawing and token[0].endswith("/>")):
+            end = _RAW_END[token["raw"].lower()].search(page, at)
+            at = end.end() if end else len(page)
         tag = (token["tag"] or "").lower()
         if not tag:
             continue
+        if drawing:
+            holds_html = not _HOLDS_HTML.isdisjoint(drawing)
+            if token["close"]:
+                if tag in drawing:
+                    while drawing.pop() != tag:
+                        pass
+                    continue
+                ended = tag in _INLINE or any(tag == open_ for open_, _ in stack)
+            else:
+                ended = tag in _ENDS_DRAWING
+            if holds_html or not ended:
+                if not token["close"] and not token["attributes"].endswith("/") and tag not in _VOID:
+                    drawing.append(tag)
+                continue
+            drawing.clear()
+        if tag in ("svg", "math"):
+            if not token["close"] and not token["attributes"].endswith("/"):
+                drawing.append(tag)
+            continue
         if tag in _INLINE:
             in_link = (not token["close"]) if tag == "a" else in_link
             continue
@@ -75,12 +105,13 @@ def blocks(page: str) -> list[tuple[str, tuple[str, ...], float]]:
             if any(tag == open_ for open_, _ in stack):
                 while stack.pop()[0] != tag:
                     pass
-        elif tag not in _VOID:
+        elif tag not in _VOID and tag != "head":
             if stack and stack[-1][0] in (tag, _CLOSED_BY_NEXT.get(tag)) and tag in _CLOSED_BY_NEXT:
                 stack.pop()
             named = " ".join("".join(m) for m in _NAMES.findall(token["attributes"])).lower()
             stack.append((tag, (tag, *_PART.findall(named))))
-    pieces.append(page[at:])
+    if not drawing:
+        pieces.append(page[at:])
     end_block()
     return found
 

@@ -213,6 +213,21 @@ def test_page_blocks():
     assert page_text.blocks("") == []
 
 
+@pytest.mark.parametrize("page, texts", [
+    ("<html><head><meta charset=utf-8><title>t</title><style>p {}</style><body><p>a<p>b", ["a", "b"]),
+    ("<head><title>t</title><h1>a</h1>b", ["a", "b"]),
+    ("<p>a <svg class='x'/>b</p><p>c", ["a b", "c"]),
+    ("<p>a <math/>b</p><p>c", ["a b", "c"]),
+    ("<p>a<svg><path d='M0'><p>b", ["a", "b"]),
+    ("<span><svg><path></span>a<p>b", ["a", "b"]),
+    ("<svg><title/><script href='x'/><svg><text>no</text></svg><text>no</text></svg>a", ["a"]),
+    ("<svg><foreignObject><div>no<br>no</div></foreignObject><text>no</text></svg>a", ["a"]),
+    ("a<script>no<p>no", ["a"]),
+])
+def test_hidden_elements_end_where_browsers_end_them(page, texts):
+    assert [text for text, _, _ in page_text.blocks(page)] == texts
+
+
 def test_empty_tables(none, spark):
     assert repeated_windows.remove_repeated_passages(none).count() == 0
     assert repeated_strings.remove_repeated_strings(none).count() == 0
