@@ -6,9 +6,11 @@ tree over the possible amounts of room.  A document longer than a row is split i
 full rows and a rest, losing nothing.  Rows hold ids as unsigned 16-bit integers
 (32-bit for larger vocabularies), padded at the end.
 
-``ends`` are the cumulative segment lengths, from 0; the position within a segment
-restarts at each of them.  ``doc_ids`` and ``offsets`` say which document a segment
-belongs to and at which of its tokens it starts, so texts can be put together again.
+``positions`` holds the position of each id within its segment, from 0 at each start, as
+unsigned 16-bit integers (32-bit for rows of more than 65,536 ids); padding has 0.
+``ends`` are the cumulative segment lengths, from 0.  ``doc_ids`` and ``offsets`` say
+which document a segment belongs to and at which of its tokens it starts, so texts can
+be put together again.
 
 Null and empty texts have no tokens and take no place.  Repeated rows are packed
 each; null ids stay null; other input columns are not read.
@@ -29,7 +31,7 @@ PACK_TOKENS = 4_000_000
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-ROWS = "ids binary, n_tokens int, ends array<int>, doc_ids array<long>, offsets array<long>"
+ROWS = "ids binary, positions binary, n_tokens int, ends array<int>, doc_ids array<long>, offsets array<long>"
 
 
 class RoomTree:
@@ -83,18 +85,22 @@ def best_fit(lengths: np.ndarray, capacity: int) -> list[list[int]]:
 def _packed(tokens: list[np.ndarray], ids: list[int | None], capacity: int, kind: type, padding: int) -> pa.RecordBatch:
     pieces = [(doc, at) for doc, t in enumerate(tokens) for at in range(0, len(t), capacity)]
     lengths = np.array([min(capacity, len(tokens[doc]) - at) for doc, at in pieces], np.int64)
-    columns: list[list] = [[] for _ in range(5)]
+    columns: list[list] = [[] for _ in range(6)]
+    places = np.uint16 if capacity <= 1 << 16 else np.uint32
     for row in best_fit(lengths, capacity):
+        positions = np.zeros(capacity, places)
         line, ends = np.full(capacity, padding, kind), np.concatenate([[0], np.cumsum(lengths[row])])
         for item, start, end in zip(row, ends, ends[1:]):
             doc, at = pieces[item]
             line[start:end] = tokens[doc][at : at + end - start]
+            positions[start:end] = np.arange(end - start)
         for column, value in zip(
-            columns, (line.tobytes(), int(ends[-1]), ends, [ids[pieces[i][0]] for i in row], [pieces[i][1] for i in row])
+            columns,
+            (line.tobytes(), positions.tobytes(), int(ends[-1]), ends, [ids[pieces[i][0]] for i in row], [pieces[i][1] for i in row]),
         ):
             column.append(value)
-    kinds = (pa.binary(), pa.int32(), pa.list_(pa.int32()), pa.list_(pa.int64()), pa.list_(pa.int64()))
-    names = ("ids", "n_tokens", "ends", "doc_ids", "offsets")
+    kinds = (pa.binary(), pa.binary(), pa.int32(), pa.list_(pa.int32()), pa.list_(pa.int64()), pa.list_(pa.int64()))
+    names = ("ids", "positions", "n_tokens", "ends", "doc_ids", "offsets")
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
 

@@ -177,6 +177,8 @@ def test_byte_pairs_match_a_public_encoder(docs, rows):
     for row in packed:
         ids = np.frombuffer(row["ids"], np.uint16)
         assert len(ids) == 64
+        restarting = [i for a, b in zip(row["ends"], row["ends"][1:]) for i in range(b - a)]
+        assert np.frombuffer(row["positions"], np.uint16).tolist() == restarting + [0] * (64 - len(restarting))
         for doc, offset, a, b in zip(row["doc_ids"], row["offsets"], row["ends"], row["ends"][1:]):
             parts[doc][offset] = ids[a:b].tolist()
     texts = {i: t for i, t, *_ in rows if t and i != 3}
