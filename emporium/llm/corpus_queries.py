@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.llm import byte_pair, curriculum_mix, host_quality, near_duplicates, nearest_vectors, page_text, repeated_strings, repeated_windows, sequence_packing, toxicity
+from emporium.llm import (
+    byte_pair, curriculum_mix, exact_copies, host_quality, near_duplicates, nearest_vectors, page_text, repeated_strings,
+    repeated_windows, repeating_runs, sequence_packing, toxicity,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -79,3 +82,25 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page and its length."""
     found = page_text.extract_text(_table(spark, folder, "pages"), page_text.train())
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def copy_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which row of each group of equal texts stays, white space aside."""
+    return exact_copies.copy_groups(_table(spark, folder, "documents")).withColumnRenamed("digest", "text_sha256")
+
+
+def run_summary(docs: DataFrame) -> DataFrame:
+    """For every document: its runs of repeated words, the one with the most periods, and a digest of what is left."""
+    found = repeating_runs.find_runs(docs)
+    more = lambda a, b: F.when(b.length * a.period > a.length * b.period, b).otherwise(a)
+    # The first of equals stays, and runs are sorted by start and period.
+    best = F.reduce("runs", F.element_at("runs", 1), more)
+    line = lambda run: F.concat_ws(",", run.start, run.length, run.period)
+    return found.select(
+        "doc_id", "collapsed", F.size("runs").cast("long").alias("n_runs"), F.when(F.size("runs") > 0, best).alias("best"),
+        F.array_join(F.transform("runs", lambda run: F.concat(line(run), F.lit("\n"))), "").alias("lines"),
+    ).select(
+        "doc_id", "n_runs", "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2("lines", 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
