@@ -40,11 +40,13 @@ def copy_groups(docs: DataFrame, salt_rows: int = SALT_ROWS, digest: Callable[[C
     member = F.struct((-F.length("text")).alias("shortness"), F.col("doc_id").isNull().alias("no_id"), "doc_id")
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(
         F.regexp_replace("text", WHITE_SPACE, "").alias("content"),
-        F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(salts)).alias("salt"),
+        F.coalesce(F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(salts)), F.lit(0)).alias("salt"),
         member.alias("member"),
     )
+    # Digest and salt are never null, which Spark must know: else the join below adds a filter
+    # to one of the two uses of the salted groups, and both are computed.
     salted = (
-        rows.withColumn("digest", digest(F.col("content")))
+        rows.withColumn("digest", F.coalesce(digest(F.col("content")), F.lit("")))
         .groupBy("digest", "salt", "content")
         .agg(F.collect_list("member").alias("members"))
         .withColumn("first", F.array_min("members"))
