@@ -76,15 +76,23 @@ def key_timestamp(c: Column | str) -> Column:
     return F.date_format(col(c), TIMESTAMP_TEXT)
 
 
-def fill_default(c: Column | str, default) -> Column:
-    return F.coalesce(col(c), F.lit(default))
-
-
 def days_between(start: Column | str, end: Column | str) -> Column:
     """Signed number of midnights crossed from start to end, as bigint; NULL if either is NULL."""
     return F.datediff(col(end), col(start)).cast("bigint")
 
 
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """Signed microseconds from one local time to another, whatever the session's time zone.
+
+    Local times are subtracted as they are: through instants, the hour that a clock
+    change adds or leaves out would count.
+    """
+    gap = col(end) - col(start)
+    part = lambda field: F.extract(F.lit(field), gap)
+    minutes = (part("DAY").cast("bigint") * 24 + part("HOUR")) * 60 + part("MINUTE")
+    return minutes * 60_000_000 + (part("SECOND") * 1_000_000).cast("bigint")
+
+
 def late_flag(actual: Column | str, promised: Column | str) -> Column:
     """NULL when actual is NULL, true when actual is later than promised, otherwise false.
 
@@ -104,11 +112,6 @@ def money_total(c: Column | str) -> Column:
     return F.sum(col(c)).cast("decimal(38,2)")
 
 
-def round_half_up(c: Column | str, scale: int = 2) -> Column:
-    """Round half away from zero, which is Spark's HALF_UP rounding of decimals."""
-    return F.round(col(c), scale)
-
-
 def exact_ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """numerator / denominator as a double, NULL when the denominator is 0 or NULL."""
     return F.try_divide(col(numerator).cast("double"), col(denominator).cast("double"))

@@ -99,15 +99,6 @@ def current_versions(history: DataFrame) -> DataFrame:
     return history.where(F.col(VALID_TO).isNull())
 
 
-def month_starts(first: dt.date, last: dt.date) -> list[dt.datetime]:
-    """Midnights of the first day of every month from ``first`` through ``last``."""
-    out, y, m = [], first.year, first.month
-    while (y, m) <= (last.year, last.month):
-        out.append(dt.datetime(y, m, 1))
-        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
-    return out
-
-
 def replay_monthly(
     events: DataFrame,
     keys: Sequence[str],

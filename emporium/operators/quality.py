@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from emporium.functions.columns import timestamp_literal
+from emporium.functions.columns import micros_between, timestamp_literal
+
 # ------------------------------------------------------------ violation queries
 
 
@@ -129,8 +130,7 @@ def freshness(
     """Newest value at or before ``as_of``, its age in whole hours and pass, warn or error."""
     at = timestamp_literal(as_of)
     newest = df.where(F.col(column) <= at).agg(F.max(column).alias("newest"))
-    micros = F.unix_micros(at.cast("timestamp")) - F.unix_micros(F.col("newest").cast("timestamp"))
-    age = F.floor(micros / F.lit(3_600_000_000)).cast("bigint")
+    age = F.floor(micros_between("newest", at) / F.lit(3_600_000_000)).cast("bigint")
     status = (
         F.when(F.col("newest").isNull(), "error")
         .when(F.col("age_hours") <= warn_after_hours, "pass")

@@ -12,11 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Drop rows that repeat another row in every column (NULL equal to NULL)."""
-    return df.dropDuplicates()
-
-
 def keep_max_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Keep one row per key: the one whose ``order`` values are greatest.
 

@@ -21,11 +21,6 @@ PERSON = "customer_unique_id"
 ADDRESS = ["customer_city", "customer_state", "customer_zip_prefix"]
 HISTORY_COLUMNS = [PERSON, *ADDRESS, H.VALID_FROM, H.VALID_TO]
 
-# The monthly replay covers every month start from the first after the data
-# begins up to the start of 2024.
-REPLAY_FIRST = dt.datetime(2021, 2, 1)
-REPLAY_LAST = dt.datetime(2024, 1, 1)
-
 
 def latest_customer_address(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per person with the address of the customer row of their latest order.
@@ -64,8 +59,8 @@ def customers_snapshot(
     return H.snapshot(previous, current, [PERSON], ADDRESS, as_of).select(*HISTORY_COLUMNS)
 
 
-def replayed_history(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    """The history a snapshot at every month start through 2024-01-01 would build.
+def replayed_history(customers: DataFrame, orders: DataFrame, first: dt.datetime, last: dt.datetime) -> DataFrame:
+    """The history that snapshots at every month start from ``first`` through ``last`` would build.
 
     Each order is an address event of the person of its customer row, at its
     purchase time; orders without a purchase time or without a customer row are
@@ -79,8 +74,8 @@ def replayed_history(customers: DataFrame, orders: DataFrame) -> DataFrame:
         ADDRESS,
         "purchased_at",
         ["customer_id"],
-        REPLAY_FIRST,
-        REPLAY_LAST,
+        first,
+        last,
     ).select(*HISTORY_COLUMNS)
 
 

@@ -20,6 +20,9 @@ from emporium.sources.raw import RawTables
 
 CALENDAR_START = dt.date(2021, 1, 1)
 CALENDAR_END = dt.date(2024, 1, 1)
+# The monthly replay of customer history covers every month start after the order data begins.
+REPLAY_FIRST = dt.datetime(2021, 2, 1)
+REPLAY_LAST = dt.datetime(2024, 1, 1)
 SNAPSHOT_AS_OF = dt.datetime(2024, 1, 1)
 FRESHNESS_AS_OF = dt.datetime(2024, 1, 3)
 
@@ -47,7 +50,7 @@ def customers_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_history_replay(spark: SparkSession, folder: str) -> DataFrame:
     w = _w(spark, folder)
-    return customers.replayed_history(w.stg_customers, w.stg_orders)
+    return customers.replayed_history(w.stg_customers, w.stg_orders, REPLAY_FIRST, REPLAY_LAST)
 
 
 def current_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,12 +78,12 @@ def dim_date(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_order_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.monthly_order_kpis(_w(spark, folder).fct_orders)
+    return reports.monthly_order_kpis(_w(spark, folder).order_fact_once)
 
 
 def seller_performance(spark: SparkSession, folder: str) -> DataFrame:
     w = _w(spark, folder)
-    return reports.seller_performance(w.fct_order_items, w.fct_orders)
+    return reports.seller_performance(w.fct_order_items, w.order_fact_once)
 
 
 def payment_mix_by_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,22 +97,22 @@ def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
     w = _w(spark, folder)
-    return reports.customer_lifetime_value(w.fct_orders, current_customers(spark, folder))
+    return reports.customer_lifetime_value(w.order_fact_once, current_customers(spark, folder))
 
 
 def review_score_by_delay(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.review_score_by_delay(_w(spark, folder).fct_orders)
+    return reports.review_score_by_delay(_w(spark, folder).order_fact_once)
 
 
 def category_review_scores(spark: SparkSession, folder: str) -> DataFrame:
     w = _w(spark, folder)
-    return reports.category_review_scores(w.fct_order_items, w.fct_orders)
+    return reports.category_review_scores(w.fct_order_items, w.order_fact_once)
 
 
 def delivery_distance(spark: SparkSession, folder: str) -> DataFrame:
     w = _w(spark, folder)
     return reports.delivery_distance(
-        w.stg_order_items, w.stg_orders, w.fct_orders, w.stg_customers, w.stg_sellers, w.stg_geolocation
+        w.stg_order_items, w.stg_orders, w.order_fact_once, w.stg_customers, w.stg_sellers, w.stg_geolocation
     )
 
 
@@ -123,20 +126,20 @@ def category_running_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 def orders_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
     w = _w(spark, folder)
-    return reports.orders_by_weekday(w.fct_orders, w.dim_date(CALENDAR_START, CALENDAR_END))
+    return reports.orders_by_weekday(w.order_fact_once, w.dim_date(CALENDAR_START, CALENDAR_END))
 
 
 def rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.rfm_segments(_w(spark, folder).fct_orders)
+    return reports.rfm_segments(_w(spark, folder).order_fact_once)
 
 
 def late_delivery_by_state(spark: SparkSession, folder: str) -> DataFrame:
     w = _w(spark, folder)
-    return reports.late_delivery_by_state(w.fct_orders, w.stg_customers)
+    return reports.late_delivery_by_state(w.order_fact_once, w.stg_customers)
 
 
 def order_lifecycle_durations(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.order_lifecycle_durations(_w(spark, folder).stg_orders)
+    return reports.order_lifecycle_durations(_w(spark, folder).orders_once)
 
 
 def customer_geo_enrichment(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,7 +153,7 @@ def seller_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def state_shipping_flows(spark: SparkSession, folder: str) -> DataFrame:
     w = _w(spark, folder)
-    return reports.state_shipping_flows(w.fct_order_items, w.fct_orders, w.stg_customers, w.stg_sellers)
+    return reports.state_shipping_flows(w.fct_order_items, w.order_fact_once, w.stg_customers, w.stg_sellers)
 
 
 def geolocation_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,7 +163,7 @@ def geolocation_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def payment_gaps(spark: SparkSession, folder: str) -> DataFrame:
     w = _w(spark, folder)
-    return reports.payment_gaps(w.fct_orders, w.order_totals)
+    return reports.payment_gaps(w.order_fact_once, w.order_totals)
 
 
 def top_products_per_category(spark: SparkSession, folder: str) -> DataFrame:
@@ -181,7 +184,7 @@ def approx_monthly_buyers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_delivery_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.monthly_delivery_quantiles(reports.one_row_per_order(_w(spark, folder).fct_orders))
+    return approx.monthly_delivery_quantiles(_w(spark, folder).order_fact_once)
 
 
 def approx_seller_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,9 +19,28 @@ from emporium.functions.columns import (
     money_total,
     surrogate_key,
 )
+from emporium.operators.relational import count_not_null, keep_max_per_key
 
 TOTAL = "decimal(38,2)"
 
+LIFECYCLE = ["purchased_at", "approved_at", "shipped_at", "delivered_at", "estimated_delivery_at"]
+
+
+def one_row_per_order(rows: DataFrame, timestamps: list[str] = LIFECYCLE) -> DataFrame:
+    """Drop exact repeats, then keep per order_id the most complete row.
+
+    Most complete means the most non-NULL lifecycle timestamps, then the greatest
+    order_status by code point; the remaining columns settle what is left, so the
+    choice is deterministic.  A partial aggregate does the choice, so an order
+    with many rows costs no more than one with few.
+    """
+    deduped = rows.dropDuplicates()
+    return keep_max_per_key(
+        deduped,
+        ["order_id"],
+        [count_not_null(timestamps), F.col("order_status")],
+    )
+
 
 # ---------------------------------------------------------------- rollups
 

@@ -1,8 +1,8 @@
 """Analytical reports over the star schema.
 
-Reports that count orders first reduce the order fact to one row per order
-(``one_row_per_order``): the fact keeps the source's repeated and stale rows, so
-a report that summed it directly would count those orders twice.
+Reports that count orders take the order fact with one row per order
+(``Warehouse.order_fact_once``): the full fact keeps the source's repeated and stale
+rows, so a report that summed it directly would count those orders twice.
 """
 
 from __future__ import annotations
@@ -12,36 +12,19 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emporium.functions.columns import exact_ratio, money_total, year_month
-from emporium.operators.relational import count_not_null, global_rank, keep_max_per_key, ntile_of_rank
+from emporium.functions.columns import exact_ratio, micros_between, money_total, year_month
+from emporium.operators.relational import global_rank, ntile_of_rank
 
-LIFECYCLE = ["purchased_at", "approved_at", "shipped_at", "delivered_at", "estimated_delivery_at"]
 NOT_SOLD = ["canceled", "unavailable"]
 
 
-def one_row_per_order(rows: DataFrame, timestamps: list[str] = LIFECYCLE) -> DataFrame:
-    """Drop exact repeats, then keep per order_id the most complete row.
-
-    Most complete means the most non-NULL lifecycle timestamps, then the greatest
-    order_status by code point; the remaining columns settle what is left, so the
-    choice is deterministic.  A partial aggregate does the choice, so an order
-    with many rows costs no more than one with few.
-    """
-    deduped = rows.dropDuplicates()
-    return keep_max_per_key(
-        deduped,
-        ["order_id"],
-        [count_not_null(timestamps), F.col("order_status")],
-    )
-
-
 def _avg_money(total: Column, n: Column) -> Column:
     return F.round(F.try_divide(total, n), 2).cast("decimal(38,2)")
 
 
 def monthly_order_kpis(fact: DataFrame) -> DataFrame:
     """Volume, value and delivery performance per purchase month, each order once."""
-    o = one_row_per_order(fact).where(F.col("order_date").isNotNull())
+    o = fact.where(F.col("order_date").isNotNull())
     agg = o.groupBy(year_month("order_date").alias("year_month")).agg(
         F.count_distinct("order_id").alias("orders"),
         F.count_distinct("customer_unique_id").alias("buyers"),
@@ -75,7 +58,7 @@ def seller_performance(item_fact: DataFrame, fact: DataFrame) -> DataFrame:
     large share of all lines is combined on the map side.
     """
     lines = item_fact.dropDuplicates().where(F.col("seller_id").isNotNull())
-    orders = one_row_per_order(fact).select("order_id", "review_score", "is_delivered_late")
+    orders = fact.select("order_id", "review_score", "is_delivered_late")
     line_measures = lines.groupBy("seller_id").agg(
         F.count(F.lit(1)).alias("item_lines"),
         money_total("item_price").alias("revenue"),
@@ -158,7 +141,7 @@ def customer_cohort_retention(customers: DataFrame, orders: DataFrame) -> DataFr
 
 def sold_orders_per_person(fact: DataFrame) -> DataFrame:
     """One row per order that sold (not canceled or unavailable) and has a person."""
-    return one_row_per_order(fact).where(
+    return fact.where(
         ~F.col("order_status").isin(*NOT_SOLD) & F.col("customer_unique_id").isNotNull()
     )
 
@@ -200,7 +183,7 @@ def delay_bucket(days: Column) -> Column:
 
 def review_score_by_delay(fact: DataFrame) -> DataFrame:
     """Mean review score and low-score share per delivery-delay bucket."""
-    o = one_row_per_order(fact).where(
+    o = fact.where(
         F.col("review_score").isNotNull() & F.col("delivery_delay_days").isNotNull()
     )
     return o.groupBy(delay_bucket(F.col("delivery_delay_days")).alias("delay_bucket")).agg(
@@ -217,7 +200,7 @@ def category_review_scores(item_fact: DataFrame, fact: DataFrame) -> DataFrame:
     that is: the distinct (order, category) pairs meet one row per reviewed
     order on order_id, so nothing fans out beyond the categories of an order.
     """
-    scored = one_row_per_order(fact).where(F.col("review_score").isNotNull()).select("order_id", "review_score")
+    scored = fact.where(F.col("review_score").isNotNull()).select("order_id", "review_score")
     pairs = item_fact.select("order_id", "product_category").distinct()
     return (
         pairs.join(scored, "order_id", "inner")
@@ -261,7 +244,7 @@ def delivery_distance(
         .distinct()
         .join(orders.select("order_id"), "order_id", "left_semi")
     )
-    o = one_row_per_order(fact).select("order_id", "customer_order_id", "days_to_delivery")
+    o = fact.select("order_id", "customer_order_id", "days_to_delivery")
     c = customers.select(
         F.col("customer_id").alias("customer_order_id"), "customer_zip_prefix"
     ).dropDuplicates(["customer_order_id"])
@@ -292,6 +275,7 @@ def monthly_revenue_by_category(item_fact: DataFrame) -> DataFrame:
     )
     agg = lines.groupBy(year_month("order_date").alias("year_month"), "product_category").agg(
         F.count(F.lit(1)).alias("item_lines"),
+        F.count_distinct("order_id").alias("orders"),
         money_total("item_price").alias("revenue"),
         money_total("freight_value").alias("freight"),
     )
@@ -322,7 +306,7 @@ def category_running_revenue(item_fact: DataFrame) -> DataFrame:
 
 def orders_by_weekday(fact: DataFrame, calendar: DataFrame) -> DataFrame:
     """Orders, value and cancellations per day of the week, through the calendar."""
-    o = one_row_per_order(fact).select("order_id", "order_date", "order_total", "is_canceled")
+    o = fact.select("order_id", "order_date", "order_total", "is_canceled")
     d = calendar.select(F.col("date_key").alias("order_date"), "day_of_week", "day_name")
     return o.join(d, "order_date", "inner").groupBy("day_of_week", "day_name").agg(
         F.count(F.lit(1)).alias("orders"),
@@ -371,7 +355,7 @@ def rfm_segments(fact: DataFrame, reference_day: dt.date = dt.date(2024, 1, 1))
 
 def late_delivery_by_state(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Late share of delivered orders per customer state on the order and year."""
-    o = one_row_per_order(fact).where(F.col("is_delivered_late").isNotNull())
+    o = fact.where(F.col("is_delivered_late").isNotNull())
     c = customers.select(F.col("customer_id").alias("customer_order_id"), "customer_state").dropDuplicates(
         ["customer_order_id"]
     )
@@ -391,18 +375,14 @@ def late_delivery_by_state(fact: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def _seconds(end: str, start: str) -> Column:
-    return F.unix_micros(F.col(end).cast("timestamp")) - F.unix_micros(F.col(start).cast("timestamp"))
-
-
 def order_lifecycle_durations(orders: DataFrame) -> DataFrame:
-    """Mean hours to approval and days to carrier and to customer, per purchase month."""
-    o = one_row_per_order(orders).where(F.col("purchased_at").isNotNull())
+    """Mean hours to approval and days to carrier and to customer, per purchase month; one row per order."""
+    o = orders.where(F.col("purchased_at").isNotNull())
     return o.groupBy(year_month("purchased_at").alias("year_month")).agg(
         F.count(F.lit(1)).alias("orders"),
-        F.avg(_seconds("approved_at", "purchased_at") / F.lit(3_600_000_000.0)).alias("approval_hours"),
-        F.avg(_seconds("shipped_at", "approved_at") / F.lit(86_400_000_000.0)).alias("carrier_days"),
-        F.avg(_seconds("delivered_at", "shipped_at") / F.lit(86_400_000_000.0)).alias("delivery_days"),
+        F.avg(micros_between("purchased_at", "approved_at") / F.lit(3_600_000_000.0)).alias("approval_hours"),
+        F.avg(micros_between("approved_at", "shipped_at") / F.lit(86_400_000_000.0)).alias("carrier_days"),
+        F.avg(micros_between("shipped_at", "delivered_at") / F.lit(86_400_000_000.0)).alias("delivery_days"),
     )
 
 
@@ -432,6 +412,7 @@ def seller_monthly_sales(item_fact: DataFrame) -> DataFrame:
     lines = item_fact.dropDuplicates().where(F.col("seller_id").isNotNull() & F.col("order_date").isNotNull())
     return lines.groupBy("seller_id", year_month("order_date").alias("year_month")).agg(
         F.count(F.lit(1)).alias("item_lines"),
+        F.count_distinct("order_id").alias("orders"),
         money_total("item_price").alias("revenue"),
         money_total("freight_value").alias("freight"),
         F.count_distinct("product_category").alias("categories"),
@@ -443,7 +424,7 @@ def state_shipping_flows(
 ) -> DataFrame:
     """Lines, orders, freight and delivery time per seller-state to customer-state flow."""
     lines = item_fact.dropDuplicates().where(~F.col("order_status").isin(*NOT_SOLD))
-    o = one_row_per_order(fact).select("order_id", "customer_order_id", "days_to_delivery")
+    o = fact.select("order_id", "customer_order_id", "days_to_delivery")
     c = customers.select(F.col("customer_id").alias("customer_order_id"), "customer_state").dropDuplicates(
         ["customer_order_id"]
     )
@@ -490,7 +471,7 @@ def geolocation_coverage(customers: DataFrame, sellers: DataFrame, raw_geolocati
 
 def payment_gaps(fact: DataFrame, totals: DataFrame) -> DataFrame:
     """Orders whose payments differ from items plus freight by more than one cent."""
-    o = one_row_per_order(fact)
+    o = fact
     gap = (F.col("payment_total") - F.col("order_total")).cast("decimal(38,2)")
     flagged = o.where(F.abs(gap) > F.lit(0.01).cast("decimal(38,2)"))
     pc = totals.select("order_id", "payment_count")

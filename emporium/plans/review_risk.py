@@ -20,8 +20,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emporium.functions.columns import timestamp_literal
-from emporium.plans.reports import one_row_per_order
+from emporium.functions.columns import micros_between, timestamp_literal
+from emporium.plans.marts import one_row_per_order
 from emporium.sources.store import new_work_location
 
 LOW_SCORE_BELOW = 3
@@ -46,7 +46,7 @@ FEATURES = [
 
 
 def _hours(end: str, start: str) -> Column:
-    return (F.unix_micros(F.col(end).cast("timestamp")) - F.unix_micros(F.col(start).cast("timestamp"))) / 3.6e9
+    return micros_between(start, end) / 3.6e9
 
 
 def held_out_start(orders: DataFrame, days: int = HELD_OUT_DAYS) -> dt.datetime | None:
@@ -90,7 +90,11 @@ def order_features(fact: DataFrame) -> DataFrame:
 
 
 def fit(features: DataFrame, reg_param: float = 0.01, max_iter: int = 100) -> PipelineModel:
-    """Fit on the reviewed orders of the training sample."""
+    """Fit on the reviewed orders of the training sample.
+
+    The model is returned as saved and loaded again: a freshly fitted one still holds
+    its training session, which cannot always be sent to the tasks.
+    """
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="raw_features"),
@@ -99,7 +103,9 @@ def fit(features: DataFrame, reg_param: float = 0.01, max_iter: int = 100) -> Pi
         ]
     )
     training = features.where((F.col("sample") == "train") & F.col("label").isNotNull())
-    return pipeline.fit(training)
+    location = new_work_location(features.sparkSession, "low-review-model")
+    pipeline.fit(training).save(location)
+    return PipelineModel.load(location)
 
 
 def score(model: PipelineModel, features: DataFrame) -> DataFrame:
@@ -125,13 +131,10 @@ def held_out_auc(model: PipelineModel, features: DataFrame) -> float:
 def low_review_risk(fact: DataFrame) -> DataFrame:
     """Fit on the training sample and score every delivered order.
 
-    The features are stored once for fitting and scoring.  Scoring uses the model as
-    saved and loaded again: a freshly fitted one still holds its training session,
-    which cannot always be sent to the tasks.
+    The features are stored once for fitting and scoring.
     """
     spark = fact.sparkSession
-    location = new_work_location(spark, "low-review-risk")
-    order_features(fact).write.parquet(f"{location}/features")
-    features = spark.read.parquet(f"{location}/features")
-    fit(features).save(f"{location}/model")
-    return score(PipelineModel.load(f"{location}/model"), features)
+    location = new_work_location(spark, "low-review-features")
+    order_features(fact).write.parquet(location)
+    features = spark.read.parquet(location)
+    return score(fit(features), features)

@@ -25,13 +25,21 @@ class Warehouse:
     """Staged tables and marts computed from the raw tables stored in ``raw_folder``.
 
     ``raw`` replaces the default Parquet-per-table reader, for example with the
-    versioned raw tables a CSV load wrote.
+    versioned raw tables a CSV load wrote.  ``staged`` gives staged tables by name
+    that take the place of those computed here, for example cleaned ones.
     """
 
-    def __init__(self, spark: SparkSession, raw_folder: str, raw: RawTables | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        raw_folder: str,
+        raw: RawTables | None = None,
+        staged: dict[str, DataFrame] | None = None,
+    ):
         self.spark = spark
         self.raw_folder = raw_folder
         self.raw = raw if raw is not None else RawTables(spark, raw_folder)
+        vars(self).update(staged or {})  # where cached properties keep their values
 
     # ---------------------------------------------------------- staging
     @cached_property
@@ -105,6 +113,26 @@ class Warehouse:
             self.stg_order_reviews,
         )
 
+    @cached_property
+    def orders_once(self) -> DataFrame:
+        """Staged orders with one row per order, the most complete one."""
+        return marts.one_row_per_order(self.stg_orders)
+
+    @cached_property
+    def order_fact_once(self) -> DataFrame:
+        """The order fact with one row per order, for reports that count orders.
+
+        Orders are reduced before anything is joined, so a report that uses no item,
+        payment or review column reads none of these tables.
+        """
+        return marts.fct_orders(
+            self.orders_once,
+            self.stg_customers.dropDuplicates(["customer_id"]),
+            self.stg_order_items,
+            self.stg_order_payments,
+            self.stg_order_reviews,
+        )
+
     @cached_property
     def fct_order_items(self) -> DataFrame:
         return marts.fct_order_items(self.order_items_enriched, self.stg_orders)

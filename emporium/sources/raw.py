@@ -96,18 +96,12 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
 
 RAW_TABLES: tuple[str, ...] = tuple(RAW_SCHEMAS)
 
-# Source file of each raw table, as delivered by the marketplace export.
-SOURCE_FILES: dict[str, str] = {
-    "raw_orders": "raw_orders.csv",
-    "raw_customers": "raw_customers.csv",
-    "raw_order_items": "raw_order_items.csv",
-    "raw_order_payments": "raw_order_payments.csv",
-    "raw_order_reviews": "raw_order_reviews.csv",
-    "raw_products": "raw_products.csv",
-    "raw_sellers": "raw_sellers.csv",
-    "raw_geolocation": "raw_geolocation.csv",
-    "raw_category_translation": "raw_category_translation.csv",
-}
+# Order changes that arrive after the load: when, in which order they were sent, and the whole order as it then stood.
+ORDER_CHANGES_SCHEMA = _schema(
+    ("change_id", T.LongType()),
+    ("arrived_at", _TS),
+    *((f.name, f.dataType) for f in RAW_SCHEMAS["raw_orders"].fields),
+)
 
 # Sources whose quoted text fields may span lines.  Only those are parsed with
 # multiLine, because a multi-line CSV file cannot be split across tasks.
@@ -123,6 +117,11 @@ def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def read_order_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored order changes with their declared schema."""
+    return spark.read.schema(ORDER_CHANGES_SCHEMA).parquet(table_path(folder, "raw_order_changes"))
+
+
 class RawTables:
     """Lazy accessors for the raw tables stored under one folder."""
 

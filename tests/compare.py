@@ -20,6 +20,13 @@ def duck_connection(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def with_order_fact(con: duckdb.DuckDBPyConnection, fact) -> duckdb.DuckDBPyConnection:
+    """The connection with a Spark-built order fact as the table ``fct_orders``."""
+    con.register("stored_order_fact", fact.toArrow())
+    con.execute("CREATE OR REPLACE TABLE fct_orders AS SELECT * FROM stored_order_fact")
+    return con
+
+
 def _norm(v):
     if v is None:
         return None

@@ -49,7 +49,23 @@ def sf0001() -> str:
 
 
 @pytest.fixture(scope="session")
-def duck001(sf001):
-    from tests.compare import duck_connection
+def duck001(spark, sf001):
+    return _duck_with_fact(spark, sf001)
 
-    return duck_connection(sf001)
+
+@pytest.fixture(scope="session")
+def odd() -> str:
+    """Small tables with nulls, repeated rows and repeated keys."""
+    return data_dir("odd")
+
+
+@pytest.fixture(scope="session")
+def duck_odd(spark, odd):
+    return _duck_with_fact(spark, odd)
+
+
+def _duck_with_fact(spark, folder):
+    from emporium.plans.warehouse import build_order_fact
+    from tests.compare import duck_connection, with_order_fact
+
+    return with_order_fact(duck_connection(folder), build_order_fact(spark, folder))

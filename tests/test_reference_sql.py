@@ -6,16 +6,13 @@ and repeated keys), where most of the cleaning rules matter.
 
 from __future__ import annotations
 
-import os
-
 import pytest
 
 from emporium.plans import datasets, warehouse
 from emporium.plans.reference_sql import reference_queries, sql_files
-from tests.compare import diff, duck_connection
+from tests.compare import diff
 
 SPECIAL = {
-    "fct_orders": warehouse.build_order_fact,
     "fct_order_items": warehouse.build_item_fact,
     "fct_payments": warehouse.build_payment_fact,
 }
@@ -31,20 +28,11 @@ def query_function(name: str):
     raise KeyError(name)
 
 
-def odd_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-
-
 @pytest.fixture(scope="module")
 def sql():
     return reference_queries()
 
 
-@pytest.fixture(scope="module")
-def duck_odd():
-    return duck_connection(odd_dir())
-
-
 @pytest.mark.parametrize("name", sql_files())
 def test_matches_sql(spark, sf001, duck001, sql, name):
     problem = diff(query_function(name)(spark, sf001), duck001, sql[name])
@@ -52,6 +40,6 @@ def test_matches_sql(spark, sf001, duck001, sql, name):
 
 
 @pytest.mark.parametrize("name", sql_files())
-def test_matches_sql_on_odd_rows(spark, duck_odd, sql, name):
-    problem = diff(query_function(name)(spark, odd_dir()), duck_odd, sql[name])
+def test_matches_sql_on_odd_rows(spark, odd, duck_odd, sql, name):
+    problem = diff(query_function(name)(spark, odd), duck_odd, sql[name])
     assert problem is None, problem
