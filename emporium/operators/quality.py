@@ -260,4 +260,15 @@ def has_errors(report: DataFrame) -> bool:
 
 
 class CheckFailed(RuntimeError):
-    """A run's check report holds at least one error."""
+    """A check report holds at least one error; ``report`` is that report."""
+
+    def __init__(self, message: str, report: DataFrame):
+        super().__init__(message)
+        self.report = report
+
+
+def require_no_errors(report: DataFrame) -> DataFrame:
+    """The stored report itself, or :class:`CheckFailed` when any check in it errors."""
+    if has_errors(report):
+        raise CheckFailed("the check report holds errors", report)
+    return report

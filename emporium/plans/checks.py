@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from emporium.operators import quality as Q
 from emporium.operators.quality import Check, check_name, not_null, unique_and_not_null
+from emporium.plans.warehouse import Warehouse
 
 # Accepted order statuses, payment types and review scores.
 ORDER_STATUSES = ("delivered", "shipped", "canceled", "unavailable", "invoiced", "processing", "created", "approved")
@@ -25,6 +26,13 @@ FUTURE_CHECK_DAY = dt.date(2024, 6, 1)
 FRESHNESS_WARN_HOURS = 24
 FRESHNESS_ERROR_HOURS = 72
 
+# The column that tells the age of each timestamped raw table.
+FRESHNESS_COLUMNS = {
+    "raw_orders": "order_purchase_timestamp",
+    "raw_order_reviews": "review_creation_date",
+    "raw_order_items": "shipping_limit_date",
+}
+
 
 def source_suite() -> list[Check]:
     """The 13 checks declared on the raw tables, before any cleaning."""
@@ -169,6 +177,28 @@ def layered_report(suites: dict[str, list[Check]], tables: dict[str, DataFrame])
     return out.select("check_name", "layer", "table_name", "failures", "status")
 
 
+def staged_tables(w: Warehouse) -> dict[str, DataFrame]:
+    return {
+        "stg_customers": w.stg_customers,
+        "stg_orders": w.stg_orders,
+        "stg_order_items": w.stg_order_items,
+        "stg_order_payments": w.stg_order_payments,
+        "stg_order_reviews": w.stg_order_reviews,
+        "stg_products": w.stg_products,
+        "stg_sellers": w.stg_sellers,
+        "stg_category_translation": w.stg_category_translation,
+        "stg_geolocation": w.stg_geolocation,
+    }
+
+
+def full_check_report(raw: dict[str, DataFrame], staged: dict[str, DataFrame], marts: dict[str, DataFrame]) -> DataFrame:
+    """All 88 checks over the given raw, staged and mart tables, labelled by layer."""
+    tables = {**raw, **staged, **marts}
+    return layered_report(
+        {"source": source_suite(), "staging": staging_suite(), "mart": mart_suite()}, tables
+    )
+
+
 # ------------------------------------------------------------ finder reports
 
 

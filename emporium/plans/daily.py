@@ -35,16 +35,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from emporium.operators.quality import CheckFailed, has_errors
-from emporium.plans import checks, customers
-from emporium.plans.datasets import FRESHNESS_COLUMNS, full_check_report, staged_tables
-from emporium.plans.warehouse import ORDER_PARTITION, Warehouse, with_order_partition
+from emporium.plans import checks, customers, incremental
+from emporium.plans.warehouse import ORDER_PARTITION, Warehouse
 from emporium.sources import ingest
 from emporium.sources.raw import RAW_TABLES
 from emporium.sources.store import VersionedTable, hadoop_fs
 
-CALENDAR_START = dt.date(2021, 1, 1)
-CALENDAR_END = dt.date(2024, 1, 1)
-
 MARTS = ("fct_orders", "fct_order_items", "fct_payments", "dim_customers", "dim_products", "dim_sellers", "dim_date")
 HISTORY = "customers_snapshot"
 
@@ -63,13 +59,18 @@ class RunChecksFailed(CheckFailed):
     ``built`` holds the rows per stored dataset, as a successful run returns them.
     """
 
-    def __init__(self, message: str, built: DataFrame):
-        super().__init__(message)
+    def __init__(self, message: str, report: DataFrame, built: DataFrame):
+        super().__init__(message, report)
         self.built = built
 
 
 class DailyRun:
-    """One daily run of the warehouse from a folder of CSV sources into ``output``."""
+    """One daily run of the warehouse from a folder of CSV sources into ``output``.
+
+    The first run builds the order fact in full.  Later runs refresh the orders of the
+    last days only and rewrite the months these touch; the other marts are rebuilt.
+    ``calendar`` gives the first day of the date dimension and the day after its last.
+    """
 
     def __init__(
         self,
@@ -77,7 +78,7 @@ class DailyRun:
         source_folder: str,
         output: str,
         as_of: dt.datetime,
-        calendar: tuple[dt.date, dt.date] = (CALENDAR_START, CALENDAR_END),
+        calendar: tuple[dt.date, dt.date],
     ):
         self.spark = spark
         self.source_folder = source_folder
@@ -115,10 +116,14 @@ class DailyRun:
         text = self.as_of.isoformat() + "|" + "|".join(f"{t}={self.fingerprints()[t]}" for t in RAW_TABLES)
         return hashlib.sha256(text.encode()).hexdigest()
 
-    def _store(self, table: VersionedTable, build: Callable[[], DataFrame]) -> DataFrame:
-        """Write ``build()`` unless the newest committed version already has this run's tag."""
+    def _done(self, table: VersionedTable) -> bool:
+        """Whether the newest committed version already has this run's tag."""
         manifest = table.manifest()
-        if manifest is None or manifest.tag != self.run_tag():
+        return manifest is not None and manifest.tag == self.run_tag()
+
+    def _store(self, table: VersionedTable, build: Callable[[], DataFrame]) -> DataFrame:
+        """Write ``build()`` unless this run already has."""
+        if not self._done(table):
             table.replace(build(), tag=self.run_tag())
         return table.read()
 
@@ -131,12 +136,15 @@ class DailyRun:
     def warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self.raw_root, ingest.StoredRawTables(self.spark, self.raw_root))
 
+    def prepare(self) -> None:
+        """Work on the loaded tables before anything is built from them; none in a plain run."""
+
     def source_freshness(self) -> DataFrame:
         w = self.warehouse()
-        raw = {t: w.raw.table(t) for t in FRESHNESS_COLUMNS}
+        raw = {t: w.raw.table(t) for t in checks.FRESHNESS_COLUMNS}
         return self._store(
             self.report_table("source_freshness"),
-            lambda: checks.source_freshness(raw, FRESHNESS_COLUMNS, self.as_of),
+            lambda: checks.source_freshness(raw, checks.FRESHNESS_COLUMNS, self.as_of),
         )
 
     def snapshot_customers(self) -> DataFrame:
@@ -148,7 +156,6 @@ class DailyRun:
         w = self.warehouse()
         history = self.history().read()
         builders: dict[str, Callable[[], DataFrame]] = {
-            "fct_orders": lambda: with_order_partition(w.fct_orders),
             "fct_order_items": lambda: w.fct_order_items,
             "fct_payments": lambda: w.fct_payments,
             "dim_customers": lambda: w.dim_customers(history),
@@ -156,9 +163,18 @@ class DailyRun:
             "dim_sellers": lambda: w.dim_sellers,
             "dim_date": lambda: w.dim_date(*self.calendar),
         }
-        stored = {name: self._store(self.mart_table(name), builders[name]) for name in MARTS}
-        stored["fct_orders"] = stored["fct_orders"].drop(ORDER_PARTITION)
-        return stored
+        fact = self.mart_table("fct_orders")
+        if not self._done(fact):
+            incremental.refresh_order_fact(w, fact, tag=self.run_tag())
+        stored = {name: self._store(self.mart_table(name), build) for name, build in builders.items()}
+        return {"fct_orders": fact.read().drop(ORDER_PARTITION), **stored}
+
+    def repair_order_fact(self) -> DataFrame:
+        """Bring orders up to date that the refresh left behind, and report them; see :mod:`incremental`."""
+        changed = incremental.repair_order_fact(self.mart_table("fct_orders"), self.warehouse().fct_orders)
+        table = self.report_table("order_fact_repair")
+        table.replace(changed)
+        return table.read()
 
     def check_report(self, marts: dict[str, DataFrame]) -> DataFrame:
         """Store the full check report over the stored raw, staged and mart tables."""
@@ -166,7 +182,7 @@ class DailyRun:
         raw = {t: w.raw.table(t) for t in RAW_TABLES}
         return self._store(
             self.report_table("check_report"),
-            lambda: full_check_report(raw, staged_tables(w), marts),
+            lambda: checks.full_check_report(raw, checks.staged_tables(w), marts),
         )
 
     def dataset_counts(self) -> DataFrame:
@@ -200,21 +216,22 @@ class DailyRun:
         try:
             self.ingest()
             self.source_freshness()
+            self.prepare()
             self.snapshot_customers()
             report = self.check_report(self.build_marts())
             built = self.dataset_counts()
         finally:
             fs.delete(lock, False)
         if has_errors(report):
-            raise RunChecksFailed(f"check report under {self.output}/reports/check_report holds errors", built)
+            raise RunChecksFailed(f"check report under {self.output}/reports/check_report holds errors", report, built)
         return built
 
 
 def daily_warehouse_run(
-    spark: SparkSession, source_folder: str, output: str, as_of: dt.datetime
+    spark: SparkSession, source_folder: str, output: str, as_of: dt.datetime, calendar: tuple[dt.date, dt.date]
 ) -> DataFrame:
     """Run the whole daily pipeline once; see :class:`DailyRun`.
 
     Raises :class:`RunChecksFailed` when a check errors, after storing everything.
     """
-    return DailyRun(spark, source_folder, output, as_of).run()
+    return DailyRun(spark, source_folder, output, as_of, calendar).run()

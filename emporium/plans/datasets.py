@@ -12,11 +12,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-
 from emporium.operators import approx
-from emporium.plans import checks, customers, reports
+from emporium.operators.quality import require_no_errors, run_checks
+from emporium.plans import checks, customers, forecast, order_changes, reports
 from emporium.plans.warehouse import Warehouse
-from emporium.sources.raw import RawTables
+from emporium.sources.raw import RAW_TABLES, RawTables, read_order_changes
+from emporium.sources.store import new_work_location
 
 CALENDAR_START = dt.date(2021, 1, 1)
 CALENDAR_END = dt.date(2024, 1, 1)
@@ -41,8 +42,6 @@ def latest_customer_address(spark: SparkSession, folder: str) -> DataFrame:
 
 def customers_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """First history run at 2024-01-01, stored under a new location and read back."""
-    from emporium.sources.store import new_work_location
-
     w = _w(spark, folder)
     store = customers.CustomerHistory(spark, new_work_location(spark, "customers_snapshot"))
     return store.apply(customers.latest_customer_address(w.stg_customers, w.stg_orders), SNAPSHOT_AS_OF)
@@ -175,6 +174,27 @@ def untranslated_categories(spark: SparkSession, folder: str) -> DataFrame:
     return reports.untranslated_categories(w.stg_order_items, w.stg_products, w.stg_category_translation)
 
 
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.products_bought_together(_w(spark, folder).stg_order_items)
+
+
+def low_review_words(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.low_review_words(_w(spark, folder).stg_order_reviews)
+
+
+def category_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines per category in the last three months of 2023, forecast at the end of September."""
+    sales = reports.monthly_revenue_by_category(_w(spark, folder).fct_order_items)
+    return forecast.with_actual_lines(forecast.forecast_lines(sales, "2023-09"), sales)
+
+
+def order_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The status versions of every order that changed after the load, stored and read back."""
+    history = order_changes.StatusHistory(spark, new_work_location(spark, "order_status_history"))
+    history.extend(read_order_changes(spark, folder))
+    return history.read()
+
+
 # ------------------------------------------------------------ approximate reports
 
 
@@ -196,36 +216,15 @@ def approx_seller_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:
 
 def raw_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     r = RawTables(spark, folder)
-    return {name: r.table(name) for name in (
-        "raw_orders", "raw_customers", "raw_order_items", "raw_order_payments", "raw_order_reviews",
-        "raw_products", "raw_sellers", "raw_geolocation", "raw_category_translation",
-    )}
-
-
-def staged_tables(w: Warehouse) -> dict[str, DataFrame]:
-    return {
-        "stg_customers": w.stg_customers,
-        "stg_orders": w.stg_orders,
-        "stg_order_items": w.stg_order_items,
-        "stg_order_payments": w.stg_order_payments,
-        "stg_order_reviews": w.stg_order_reviews,
-        "stg_products": w.stg_products,
-        "stg_sellers": w.stg_sellers,
-        "stg_category_translation": w.stg_category_translation,
-        "stg_geolocation": w.stg_geolocation,
-    }
+    return {name: r.table(name) for name in RAW_TABLES}
 
 
 def source_checks(spark: SparkSession, folder: str) -> DataFrame:
-    from emporium.operators.quality import run_checks
-
     return run_checks(checks.source_suite(), raw_tables(spark, folder))
 
 
 def staging_checks(spark: SparkSession, folder: str) -> DataFrame:
-    from emporium.operators.quality import run_checks
-
-    return run_checks(checks.staging_suite(), staged_tables(_w(spark, folder)))
+    return run_checks(checks.staging_suite(), checks.staged_tables(_w(spark, folder)))
 
 
 DUPLICATE_KEY_COLUMNS = {
@@ -245,13 +244,6 @@ REQUIRED_COLUMNS = {
     "raw_order_reviews": ["review_score"],
 }
 
-FRESHNESS_COLUMNS = {
-    "raw_orders": "order_purchase_timestamp",
-    "raw_order_reviews": "review_creation_date",
-    "raw_order_items": "shipping_limit_date",
-}
-
-
 def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     return checks.duplicate_keys(raw_tables(spark, folder), DUPLICATE_KEY_COLUMNS)
 
@@ -302,12 +294,12 @@ def conflicting_order_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_freshness(spark: SparkSession, folder: str) -> DataFrame:
-    return checks.source_freshness(raw_tables(spark, folder), FRESHNESS_COLUMNS, FRESHNESS_AS_OF)
+    return checks.source_freshness(raw_tables(spark, folder), checks.FRESHNESS_COLUMNS, FRESHNESS_AS_OF)
 
 
-def marts_of(w: Warehouse, history: DataFrame) -> dict[str, DataFrame]:
-    """The seven marts over one warehouse and a customer history, by table name."""
-    return {
+def stored_marts(w: Warehouse, history: DataFrame) -> dict[str, DataFrame]:
+    """The seven marts over one warehouse and a customer history, each built and stored once, by table name."""
+    marts = {
         "fct_orders": w.fct_orders,
         "fct_order_items": w.fct_order_items,
         "fct_payments": w.fct_payments,
@@ -316,16 +308,27 @@ def marts_of(w: Warehouse, history: DataFrame) -> dict[str, DataFrame]:
         "dim_sellers": w.dim_sellers,
         "dim_date": w.dim_date(CALENDAR_START, CALENDAR_END),
     }
+    return {name: stored(mart, name) for name, mart in marts.items()}
 
 
-def full_check_report(raw: dict[str, DataFrame], staged: dict[str, DataFrame], marts: dict[str, DataFrame]) -> DataFrame:
-    """All 88 checks over the given raw, staged and mart tables, labelled by layer."""
-    tables = {**raw, **staged, **marts}
-    return checks.layered_report(
-        {"source": checks.source_suite(), "staging": checks.staging_suite(), "mart": checks.mart_suite()}, tables
-    )
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The rows written to a new location under the work folder and read back."""
+    location = new_work_location(df.sparkSession, name)
+    df.write.parquet(location)
+    return df.sparkSession.read.parquet(location)
+
+
+def mart_checks(w: Warehouse, history: DataFrame) -> DataFrame:
+    """The mart checks over stored marts; raises :class:`CheckFailed` with the report when any errors."""
+    tables = {**stored_marts(w, history), "raw_orders": w.raw.raw_orders}
+    return require_no_errors(stored(run_checks(checks.mart_suite(), tables), "mart_checks"))
 
 
+def check_report(w: Warehouse, history: DataFrame) -> DataFrame:
+    """All checks over raw, staged and stored mart tables; raises :class:`CheckFailed` with the report when any errors."""
+    raw = {name: w.raw.table(name) for name in RAW_TABLES}
+    report = checks.full_check_report(raw, checks.staged_tables(w), stored_marts(w, history))
+    return require_no_errors(stored(report, "check_report"))
 
 
 # ------------------------------------------------------------ models

@@ -524,3 +524,58 @@ def untranslated_categories(items: DataFrame, products: DataFrame, translation:
         F.coalesce(F.sum("_rev"), F.lit(0)).cast("decimal(38,2)").alias("revenue"),
     )
     return agg.select("product_category_pt", "products", "item_lines", "revenue")
+
+
+# Products of one basket that are paired in one task; a larger basket is spread over more.
+BASKET_PART = 500
+
+
+def products_bought_together(items: DataFrame, part: int = BASKET_PART) -> DataFrame:
+    """For every two products that share an order: in how many, and how much more often than by chance.
+
+    A basket of n products has n * (n - 1) / 2 pairs.  The first products of its pairs are
+    dealt into parts of about ``part``, each of which meets the whole basket, so that a
+    very large basket is paired by many tasks.
+    """
+    baskets = items.where(F.col("product_id").isNotNull()).select("order_id", "product_id").distinct()
+    parts = baskets.groupBy("order_id").agg(F.ceil(F.count(F.lit(1)) / part).cast("int").alias("parts"))
+    dealt = baskets.join(parts, "order_id")
+    first = dealt.select("order_id", F.pmod(F.xxhash64("product_id"), F.col("parts")).cast("int").alias("part"), F.col("product_id").alias("product_a"))
+    second = dealt.select("order_id", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("product_id").alias("product_b"))
+    pairs = (
+        first.join(second, ["order_id", "part"]).where("product_a < product_b")
+        .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
+    )
+    per_product = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    total = baskets.agg(F.count_distinct("order_id").alias("baskets"), F.lit(1).alias("_k"))
+    return (
+        pairs.join(per_product.select(F.col("product_id").alias("product_a"), F.col("n").alias("orders_a")), "product_a")
+        .join(per_product.select(F.col("product_id").alias("product_b"), F.col("n").alias("orders_b")), "product_b")
+        .withColumn("_k", F.lit(1)).join(total, "_k")
+        .select(
+            "product_a", "product_b", "orders", "orders_a", "orders_b",
+            (F.col("orders").cast("double") * F.col("baskets") / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift"),
+        )
+    )
+
+
+# A letter and all letters and combining marks that follow it, in any script.
+REVIEW_WORD = r"\p{L}[\p{L}\p{M}]*"
+
+
+def low_review_words(reviews: DataFrame) -> DataFrame:
+    """Per word of the review messages: reviews with it, how many score below three, and how that compares with all.
+
+    Equal review rows count once, and so does a word within a message.
+    """
+    rated = reviews.dropDuplicates().where(F.col("review_score").isNotNull() & F.col("review_message").isNotNull())
+    low = F.count_if(F.col("review_score") < 3)
+    words = F.array_distinct(F.transform(F.regexp_extract_all("review_message", F.lit(REVIEW_WORD), F.lit(0)), F.lower))
+    per_word = rated.select("review_score", F.explode(words).alias("word")).groupBy("word").agg(
+        F.count(F.lit(1)).alias("reviews"), low.alias("low_reviews"), F.lit(1).alias("_k")
+    )
+    overall = rated.agg(exact_ratio(low, F.count(F.lit(1))).alias("_overall"), F.lit(1).alias("_k"))
+    share = exact_ratio("low_reviews", "reviews")
+    return per_word.join(overall, "_k").select(
+        "word", "reviews", "low_reviews", share.alias("low_share"), F.try_divide(share, F.col("_overall")).alias("lift")
+    )

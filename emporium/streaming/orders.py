@@ -123,6 +123,37 @@ def low_review_alerts(
     return _append(alerts, output, checkpoint, trigger)
 
 
+# ------------------------------------------------------------ lines handed over late
+
+
+def late_handover_alerts(
+    spark: SparkSession,
+    orders_landing: str,
+    items_landing: str,
+    output: str,
+    checkpoint: str,
+    trigger: dict = DRAIN,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Append one alert per item line that reached the carrier after its shipping limit.
+
+    Orders and lines are both streams: whichever arrives first waits in the join's state
+    for the other, so no table is read again.  Either may come at any time later, hence
+    there is no watermark and the state keeps every distinct line and shipping time.
+    Repeated rows are dropped before the join, which leaves each alert once.
+    """
+    shipped = (
+        staging.stg_orders(read_landing(spark, orders_landing, "raw_orders", max_files_per_trigger))
+        .where(F.col("shipped_at").isNotNull()).select("order_id", "shipped_at").dropDuplicates()
+    )
+    lines = (
+        staging.stg_order_items(read_landing(spark, items_landing, "raw_order_items", max_files_per_trigger))
+        .where(F.col("shipping_limit_at").isNotNull())
+        .select("order_id", "order_item_number", "seller_id", "shipping_limit_at").dropDuplicates()
+    )
+    return _append(lines.join(shipped, "order_id").where("shipped_at > shipping_limit_at"), output, checkpoint, trigger)
+
+
 # ------------------------------------------------------------ running sales per purchase day
 
 
@@ -142,8 +173,10 @@ def daily_sales_table(spark: SparkSession, location: str) -> VersionedTable:
 def _upsert_days(table: VersionedTable) -> Callable[[DataFrame, int], None]:
     def apply(batch: DataFrame, batch_id: int) -> None:
         current = table.read()
+        batch = batch.persist()  # used twice below: the aggregate behind it must run once
         merged = batch if current is None else current.join(batch.select("order_date"), "order_date", "left_anti").unionByName(batch)
         table.replace(merged, tag=str(batch_id))
+        batch.unpersist()
 
     return apply
 
