@@ -30,6 +30,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -39,7 +40,7 @@ from emporium.plans import checks, customers, incremental
 from emporium.plans.warehouse import ORDER_PARTITION, Warehouse
 from emporium.sources import ingest
 from emporium.sources.raw import RAW_TABLES
-from emporium.sources.store import VersionedTable, hadoop_fs
+from emporium.sources.store import VersionedTable, hadoop_fs, run_together
 
 MARTS = ("fct_orders", "fct_order_items", "fct_payments", "dim_customers", "dim_products", "dim_sellers", "dim_date")
 HISTORY = "customers_snapshot"
@@ -163,11 +164,14 @@ class DailyRun:
             "dim_sellers": lambda: w.dim_sellers,
             "dim_date": lambda: w.dim_date(*self.calendar),
         }
+        jobs = {name: partial(self._store, self.mart_table(name), build) for name, build in builders.items()}
+        return run_together({"fct_orders": partial(self._refresh_order_fact, w), **jobs})
+
+    def _refresh_order_fact(self, w: Warehouse) -> DataFrame:
         fact = self.mart_table("fct_orders")
         if not self._done(fact):
             incremental.refresh_order_fact(w, fact, tag=self.run_tag())
-        stored = {name: self._store(self.mart_table(name), build) for name, build in builders.items()}
-        return {"fct_orders": fact.read().drop(ORDER_PARTITION), **stored}
+        return fact.read().drop(ORDER_PARTITION)
 
     def repair_order_fact(self) -> DataFrame:
         """Bring orders up to date that the refresh left behind, and report them; see :mod:`incremental`."""
@@ -187,16 +191,15 @@ class DailyRun:
 
     def dataset_counts(self) -> DataFrame:
         """Rows of every stored dataset; only the counts reach the driver."""
-        rows = []
-        for t in RAW_TABLES:
-            df = ingest.raw_table(self.spark, self.raw_root, t).read()
-            rows.append((t, 0 if df is None else df.count()))
-        hist = self.history().read()
-        rows.append((HISTORY, 0 if hist is None else hist.count()))
-        for name in MARTS:
-            df = self.mart_table(name).read()
-            rows.append((name, 0 if df is None else df.count()))
-        return self.spark.createDataFrame(rows, COUNT_SCHEMA)
+        tables = {t: ingest.raw_table(self.spark, self.raw_root, t) for t in RAW_TABLES}
+        tables |= {HISTORY: self.history().table} | {name: self.mart_table(name) for name in MARTS}
+
+        def count(table: VersionedTable) -> int:
+            rows = table.read()
+            return 0 if rows is None else rows.count()
+
+        counts = run_together({name: partial(count, table) for name, table in tables.items()})
+        return self.spark.createDataFrame(list(counts.items()), COUNT_SCHEMA)
 
     # ---------------------------------------------------------- the run
 

@@ -9,6 +9,7 @@ returned DataFrame is the stored table.
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +18,7 @@ from emporium.operators.quality import require_no_errors, run_checks
 from emporium.plans import checks, customers, forecast, order_changes, reports
 from emporium.plans.warehouse import Warehouse
 from emporium.sources.raw import RAW_TABLES, RawTables, read_order_changes
-from emporium.sources.store import new_work_location
+from emporium.sources.store import new_work_location, run_together
 
 CALENDAR_START = dt.date(2021, 1, 1)
 CALENDAR_END = dt.date(2024, 1, 1)
@@ -308,7 +309,7 @@ def stored_marts(w: Warehouse, history: DataFrame) -> dict[str, DataFrame]:
         "dim_sellers": w.dim_sellers,
         "dim_date": w.dim_date(CALENDAR_START, CALENDAR_END),
     }
-    return {name: stored(mart, name) for name, mart in marts.items()}
+    return run_together({name: partial(stored, mart, name) for name, mart in marts.items()})
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

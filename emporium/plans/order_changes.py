@@ -8,6 +8,7 @@ more than once.
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from emporium.plans import checks, customers, marts
 from emporium.plans.incremental import ORDER_KEY, differing_keys, replace_rows
 from emporium.plans.warehouse import ORDER_PARTITION, Warehouse
 from emporium.sources.raw import RAW_SCHEMAS, RawTables
-from emporium.sources.store import VersionedTable
+from emporium.sources.store import VersionedTable, checkpoint_dir, run_together
 
 ID_PART = "id_part"
 
@@ -125,15 +126,15 @@ class ChangedWarehouse:
             "dim_sellers": w.dim_sellers,
             "dim_date": w.dim_date(*self.calendar),
         }
-        for name, rows in tables.items():
-            if not self._done(name, as_of):
-                self.table(name).replace(rows, as_of.isoformat())
+        missing = {name: rows for name, rows in tables.items() if not self._done(name, as_of)}
+        run_together({name: partial(self.table(name).replace, rows, as_of.isoformat()) for name, rows in missing.items()})
 
     def apply(self, changes: DataFrame, as_of: dt.datetime) -> None:
         """Carry the changes that arrived up to ``as_of`` into every table, then check the marts."""
         if self._done("mart_checks", as_of):
             return
         tag = as_of.isoformat()
+        checkpoint_dir(self.spark)
         if not self._done("raw_orders", as_of):
             self._replace("raw_orders", self._newer_orders(changes.where(F.col("arrived_at") <= timestamp_literal(as_of)), tag), tag)
         w = self.current()
@@ -147,20 +148,24 @@ class ChangedWarehouse:
             "fct_order_items": marts.fct_order_items(of_changed(w.order_items_enriched), orders),
             "fct_payments": marts.fct_payments(of_changed(w.stg_order_payments), orders),
         }
-        for name, rows in facts.items():
-            if not self._done(name, as_of):
-                self._replace(name, rows.withColumn(ORDER_PARTITION, year_month("order_date")), tag, changed)
-        if not self._done("dim_customers", as_of):
-            people = w.dim_customers(self.history.read()).checkpoint()
-            differing = differing_keys(self.read("dim_customers"), people, customers.PERSON)
-            rows = people.join(differing, customers.PERSON, "left_semi").select(*people.columns, id_part(customers.PERSON))
-            replace_rows(self.table("dim_customers"), customers.PERSON, rows, differing, tag)
+        jobs = {
+            name: partial(self._replace, name, rows.withColumn(ORDER_PARTITION, year_month("order_date")), tag, changed)
+            for name, rows in facts.items()
+        }
+        jobs["dim_customers"] = partial(self._refresh_people, w, tag)
+        run_together({name: job for name, job in jobs.items() if not self._done(name, as_of)})
         tables = {name: self.read(name) for name in self.PARTS if name != "mart_checks"}
         self.table("mart_checks").replace(run_checks(checks.mart_suite(), tables), tag)
 
     def _replace(self, name: str, rows: DataFrame, tag: str, keys: DataFrame | None = None) -> None:
         replace_rows(self.table(name), ORDER_KEY, rows, keys, tag)
 
+    def _refresh_people(self, w: Warehouse, tag: str) -> None:
+        people = w.dim_customers(self.history.read()).checkpoint()
+        differing = differing_keys(self.read("dim_customers"), people, customers.PERSON)
+        rows = people.join(differing, customers.PERSON, "left_semi").select(*people.columns, id_part(customers.PERSON))
+        replace_rows(self.table("dim_customers"), customers.PERSON, rows, differing, tag)
+
     def _newer_orders(self, changes: DataFrame, tag: str) -> DataFrame:
         """The newest change of each order that is newer than what is stored, as rows of the stored orders."""
         newest = keep_max_per_key(changes.drop("arrived_at"), [ORDER_KEY], [F.col("change_id")])

@@ -5,7 +5,7 @@ overwrite a path it is reading.  A stored table here is therefore a sequence of
 immutable *versions*:
 
     <location>/data/v<n>/[part=<value>/]part-*.parquet   rows written by write n
-    <location>/_manifest/v<n>/part-*.json               which version serves each part
+    <location>/_manifest/v<n>/part-0.json               which version serves each part
 
 A write first stores its rows under a fresh ``data/v<n>`` folder, then commits
 a manifest that maps every partition value to the version folder that serves
@@ -24,37 +24,32 @@ retention of old versions is left to the operator of the storage.
 from __future__ import annotations
 
 import json
+import re
 import uuid
-from urllib.parse import unquote
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_MANIFEST_SCHEMA = T.StructType(
-    [
-        T.StructField("part", T.StringType(), True),
-        T.StructField("has_part", T.BooleanType(), False),
-        T.StructField("version", T.LongType(), False),
-        T.StructField("columns", T.StringType(), True),
-        T.StructField("tag", T.StringType(), True),
-    ]
-)
-
 _NULL_PART = "__HIVE_DEFAULT_PARTITION__"
 
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder for working tables: ``spark.checkpoint.dir`` of the session.
 
-    On a cluster this setting names storage every executor can reach.  When it is
-    unset the session's warehouse folder is used instead.
+    On a cluster this setting must name storage that every executor can reach.  Only a
+    session within one process may leave it out and uses its warehouse folder instead.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
-    return root.rstrip("/")
+    if root:
+        return root.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
 def new_work_location(spark: SparkSession, name: str) -> str:
@@ -73,6 +68,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+def run_together(jobs: dict[str, Callable[[], object]], at_once: int = 4) -> dict:
+    """Run jobs that do not depend on each other a few at a time, and return what each gives.
+
+    Tables often end in a few short tasks that leave most of a cluster idle; other
+    tables' tasks fill it.  The first failure is raised once all running jobs have ended.
+    """
+    with ThreadPoolExecutor(at_once) as pool:
+        started = {name: pool.submit(job) for name, job in jobs.items()}
+    return {name: job.result() for name, job in started.items()}
+
+
 # ------------------------------------------------------------ file system
 
 
@@ -96,26 +102,25 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
-def read_small_json_lines(spark: SparkSession, folder: str) -> list[dict]:
-    """The JSON-lines records of the part files in ``folder``, read on the driver.
-
-    For metadata a few rows long, such as a manifest, this avoids scheduling a
-    Spark job for every table read.
-    """
-    fs, p = hadoop_fs(spark, folder)
-    jvm = spark.sparkContext._jvm
-    records = []
-    for status in sorted(fs.listStatus(p), key=lambda s: s.getPath().getName()):
-        name = status.getPath().getName()
-        if not name.startswith("part-"):
-            continue
-        stream = fs.open(status.getPath())
+def read_small_json(spark: SparkSession, path: str) -> dict:
+    """A small JSON file read on the driver, which spares a Spark job for every table read."""
+    fs, p = hadoop_fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
+def write_small_json(spark: SparkSession, folder: str, content: dict) -> None:
+    """A small JSON file as the only part of a new folder; the marker written last makes it count."""
+    for name, text in (("part-0.json", json.dumps(content)), ("_SUCCESS", "")):
+        fs, p = hadoop_fs(spark, f"{folder}/{name}")
+        stream = fs.create(p, False)
         try:
-            text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        records.extend(json.loads(line) for line in text.splitlines() if line.strip())
-    return records
 
 
 def is_committed(spark: SparkSession, path: str) -> bool:
@@ -129,8 +134,8 @@ def is_committed(spark: SparkSession, path: str) -> bool:
 @dataclass
 class Manifest:
     version: int
-    entries: list[tuple[str | None, bool, int]]  # (part value, has_part, data version)
-    columns: list[str]
+    entries: list[tuple[str | None, int]]  # (part value, data version)
+    schema: T.StructType
     tag: str | None = None
 
 
@@ -171,10 +176,8 @@ class VersionedTable:
         if not committed:
             return None
         v = committed[-1]
-        rows = read_small_json_lines(self.spark, self._manifest(v))
-        columns = rows[0]["columns"].split(",") if rows and rows[0].get("columns") else []
-        tag = rows[0].get("tag") if rows else None
-        return Manifest(v, [(r.get("part"), r["has_part"], r["version"]) for r in rows], columns, tag)
+        stored = read_small_json(self.spark, f"{self._manifest(v)}/part-0.json")
+        return Manifest(v, [tuple(e) for e in stored["entries"]], T.StructType.fromJson(stored["schema"]), stored["tag"])
 
     def exists(self) -> bool:
         return self.manifest() is not None
@@ -188,28 +191,20 @@ class VersionedTable:
         if m is None:
             return None
         by_version: dict[int, list[str | None]] = {}
-        for part, _has, ver in m.entries:
-            if ver < 0:
-                continue
+        for part, ver in m.entries:
             by_version.setdefault(ver, []).append(part)
         if not by_version:
-            return None
-        frames = []
+            return None if self.partition_column is None else self.spark.createDataFrame([], m.schema)
+        out = None
         for ver, parts in sorted(by_version.items()):
-            df = self.spark.read.parquet(self._data(ver))
+            # The declared schema fills columns that a version lacks and spares reading its file footers.
+            df = self.spark.read.schema(m.schema).parquet(self._data(ver))
             if self.partition_column:
                 pc = F.col(self.partition_column)
-                values = [p for p in parts if p is not None]
-                cond = pc.isin(values) if values else F.lit(False)
-                if None in parts:
-                    cond = cond | pc.isNull()
-                df = df.where(cond)
-            frames.append(df)
-        out = frames[0]
-        for df in frames[1:]:
-            out = out.unionByName(df, allowMissingColumns=True)
-        cols = [c for c in m.columns if c in out.columns] or out.columns
-        return out.select(*cols)
+                cond = pc.isin([p for p in parts if p is not None])
+                df = df.where(cond | pc.isNull() if None in parts else cond)
+            out = df if out is None else out.union(df)
+        return out.select(*m.schema.names)
 
     # -------------------------------------------------------------- writing
 
@@ -234,18 +229,9 @@ class VersionedTable:
         else:
             df.write.mode("errorifexists").parquet(self._data(version))
 
-    def _commit(
-        self, version: int, entries: list[tuple[str | None, bool, int]], columns: list[str], tag: str | None = None
-    ) -> None:
-        rows = [(p, h, v, ",".join(columns), tag) for p, h, v in entries]
-        if not rows:
-            rows = [(None, False, -1, ",".join(columns), tag)]
-        (
-            self.spark.createDataFrame(rows, _MANIFEST_SCHEMA)
-            .coalesce(1)
-            .write.mode("errorifexists")
-            .json(self._manifest(version))
-        )
+    def _commit(self, version: int, entries: list[tuple[str | None, int]], schema: T.StructType, tag: str | None) -> None:
+        content = {"entries": entries, "schema": schema.jsonValue(), "tag": tag}
+        write_small_json(self.spark, self._manifest(version), content)
 
     def replace(self, df: DataFrame, tag: str | None = None) -> int:
         """Replace the whole table with ``df``; returns the committed version.
@@ -254,9 +240,7 @@ class VersionedTable:
         """
         version = self._next_version()
         self._write_data(df, version)
-        has = self.partition_column is not None
-        entries = [(p, has, version) for p in self._parts_written(version)]
-        self._commit(version, entries, df.columns, tag)
+        self._commit(version, [(p, version) for p in self._parts_written(version)], df.schema, tag)
         return version
 
     def replace_parts(self, df: DataFrame, affected: list[str | None], tag: str | None = None) -> int:
@@ -274,11 +258,11 @@ class VersionedTable:
         self._write_data(df, version)
         written = set(self._parts_written(version))
         affected_set = set(affected) | written
-        kept = [] if current is None else [e for e in current.entries if e[2] >= 0 and e[0] not in affected_set]
-        entries = kept + [(p, True, version) for p in sorted(written, key=lambda x: (x is None, x or ""))]
-        old_cols = [] if current is None else current.columns
-        columns = old_cols + [c for c in df.columns if c not in old_cols]
-        self._commit(version, entries, columns, tag)
+        kept = [] if current is None else [e for e in current.entries if e[0] not in affected_set]
+        entries = kept + [(p, version) for p in sorted(written, key=lambda x: (x is None, x or ""))]
+        old = [] if current is None else current.schema.fields
+        known = {f.name for f in old}
+        self._commit(version, entries, T.StructType(old + [f for f in df.schema.fields if f.name not in known]), tag)
         return version
 
 
