@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from emporium.llm import byte_pair, curriculum_mix, host_quality, near_duplicates, repeated_strings
 from emporium.llm.components import stored
 
+#: The shortest passage that may not repeat; some 50 words of prose are longer in every language of the corpus.
+PASSAGE_BYTES = 240
+
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules of their own text and of their host."""
@@ -26,8 +29,8 @@ def near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without the long strings that occur more than once among them."""
-    cut = repeated_strings.remove_repeated_strings(docs, carry=True)
+    """The documents without the passages that occur more than once among them."""
+    cut = repeated_strings.remove_repeated_strings(docs, length=PASSAGE_BYTES, carry=True)
     changed = {"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("long")}
     return cut.select(*[
         F.when(F.col("n_removed") > 0, changed[c]).otherwise(F.col("row")[c]).alias(c) if c in changed else F.col("row")[c].alias(c)

@@ -29,11 +29,12 @@ import re
 import struct
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -72,6 +73,18 @@ def _literal_map(entries: Iterable[tuple[str, object]], value_type: str) -> Colu
     return F.from_json(F.lit(json.dumps(buckets)), f"array<map<string,{value_type}>>")
 
 
+@contextmanager
+def _short_plan_texts(spark: SparkSession) -> Iterator[None]:
+    """Cut the descriptions of plans that Spark keeps on the driver; each would hold the literal ranks many times."""
+    setting = "spark.sql.maxPlanStringLength"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, 10_000)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _look_up(literal: Column, key: Column) -> Column:
     bucket = F.pmod(F.crc32(F.encode(key, "UTF-8")), F.lit(_BUCKETS)).cast("int")
     return F.try_element_at(F.get(literal, bucket), key)
@@ -173,8 +186,9 @@ def _merge_by_heap(word: bytes, ranks: dict[bytes, int]) -> list[int]:
 class _PackedIds(dict):
     """A task's memory of words and their packed ids: the common words, and others as they come."""
 
-    def __init__(self, ranks: dict[bytes, int], common: dict[str, list[int]]):
-        super().__init__((word, struct.pack(f"<{len(ids)}I", *ids)) for word, ids in common.items())
+    def __init__(self, ranks: dict[bytes, int], common: pa.Table):
+        words = zip(common["word"].to_pylist(), common["ids"].to_pylist())
+        super().__init__((word, struct.pack(f"<{len(ids)}I", *ids)) for word, ids in words)
         self._ranks, self._rare = ranks, []
 
     def __missing__(self, word: str) -> bytes:
@@ -194,13 +208,14 @@ class BytePairs:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
 
-    def common_words(self, texts: DataFrame, count: int = COMMON_WORDS) -> dict[str, list[int]]:
+    def common_words(self, texts: DataFrame, count: int = COMMON_WORDS) -> pa.Table:
         """The ids of the most frequent words of a corpus, ``count`` at most."""
         ranks = _literal_map(((piece.decode("latin-1"), rank) for piece, rank in self.ranks.items()), "int")
         words = texts.select(F.explode(split_words(F.col("text"))).alias("word")).groupBy("word").count()
         common = words.orderBy(F.desc("count"), "word").limit(count).repartition(12, "word")
         encoded = common.select("word", _let(ranks, lambda ranks: fold_word(F.col("word"), ranks)).alias("ids"))
-        return {row["word"]: row["ids"] for row in encoded.collect()}
+        with _short_plan_texts(texts.sparkSession):
+            return encoded.toArrow()
 
     def encode(self, docs: DataFrame, common: int = COMMON_WORDS) -> DataFrame:
         """Each input row as the struct ``doc``, with the ``ids`` of its text.

@@ -67,7 +67,8 @@ def plan_mix(docs: DataFrame) -> DataFrame:
 
     ``start`` is the number of words before the document in its source's order, a
     fixed pseudo-random one.  Whole rounds take every document; the last, partial
-    round takes documents from the front until the target is reached.
+    round takes documents from the front as long as they fit.  What the first one that
+    does not fit leaves of the target is filled with the shortest of the others.
     """
     order = F.xxhash64("doc.doc_id", F.lit("mix"))
     sized = docs.select(
@@ -82,16 +83,36 @@ def plan_mix(docs: DataFrame) -> DataFrame:
     within = (
         Window.partitionBy("source_key", "slice").orderBy("order", "doc.doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
     )
+    # The half word makes up for the rounding of targets, which are doubles.
+    rounds = F.coalesce(F.floor(F.try_divide(F.col("target") + 0.5, F.col("source_size"))), F.lit(0))
+    targets = targets.withColumns({"rounds": rounds, "last_round": F.col("target") + 0.5 - rounds * F.col("source_size")})
     placed = (
         sized.join(slices.join(targets, "source_key"), ["source_key", "slice"])
         .withColumn("start", F.col("slice_start") + F.coalesce(F.sum("size").over(within), F.lit(0)))
+        .withColumn("fits", F.col("start") + F.col("size") <= F.col("last_round"))
     )
-    rounds = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
-    last = (F.col("start") + F.col("size") / 2) <= (F.col("target") - rounds * F.col("source_size"))
-    copies = F.when(F.col("size") > 0, rounds + last.cast("long")).otherwise(F.lit(0))
+    placed = placed.join(_fillers(placed), "source_key", "left")
+    last = F.col("fits") | F.coalesce(F.col("size") <= F.col("filler"), F.lit(False))
+    copies = F.when(F.col("size") > 0, F.col("rounds") + last.cast("long")).otherwise(F.lit(0))
     return placed.select("doc", "size", "source_size", "target", "slope", "start", copies.cast("long").alias("copies"))
 
 
+def _fillers(placed: DataFrame) -> DataFrame:
+    """For every source, the greatest size up to which all documents that the last round left out still fit in it.
+
+    Works on one row per source and size, of which there are few.
+    """
+    sizes = placed.where("size > 0").groupBy("source_key", "size").agg(
+        F.first("last_round").alias("last_round"),
+        F.sum(F.when(F.col("fits"), F.col("size")).otherwise(F.lit(0))).alias("taken"),
+        F.sum(F.when(F.col("fits"), F.lit(0)).otherwise(F.col("size"))).alias("left_out"),
+    )
+    source = Window.partitionBy("source_key")
+    shorter = source.orderBy("size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = sizes.withColumn("filled", F.sum("taken").over(source) + F.sum("left_out").over(shorter))
+    return filled.where("filled <= last_round").groupBy("source_key").agg(F.max("size").alias("filler"))
+
+
 def position(copy: Column) -> Column:
     """Training time of one copy (0 for the first) of a planned document."""
     given = copy * F.col("source_size") + F.col("start") + F.col("size") / 2

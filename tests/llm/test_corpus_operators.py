@@ -16,7 +16,7 @@ from emporium.llm import (
     byte_pair, chunk_exchange, curriculum_mix, host_quality, near_duplicates, nearest_vectors, page_text,
     repeated_strings, repeated_windows, sequence_packing, toxicity,
 )
-from emporium.llm.components import connected_components
+from emporium.llm.components import connected_components, stored
 
 SCHEMA = "doc_id long, text string, source string, size string, kept string"  # the last two clash with result names
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -145,6 +145,57 @@ def test_mix_meets_targets(spark):
     assert total.target.sum() == pytest.approx(got["size"].sum())
 
 
+def test_one_long_document_does_not_keep_a_source_from_its_target(spark):
+    sizes = [(i, 3000 if i % 40 == 0 else 20 + i % 50, f"s{i % 3}") for i in range(600)]
+    docs = spark.createDataFrame([(i, "w " * n, s) for i, n, s in sizes], "doc_id long, text string, source string")
+    got = curriculum_mix.taken_words(docs).toPandas()
+    total = got.groupby("target", as_index=False).agg(taken=("taken", "sum"))
+    assert (abs(total.target - total.taken) < 0.02 * total.target).all(), total
+    assert sorted(got["size"]) == sorted(n for _, n, _ in sizes)
+
+
+def test_components_match_a_search(spark):
+    rng = random.Random(7)
+    pairs = [(rng.randrange(400), rng.randrange(400)) for _ in range(230)] + [(500, 501 + i) for i in range(300)] + [(900, 500)]
+    component = {i: i for pair in pairs for i in pair}
+    for _ in range(40):
+        for a, b in pairs:
+            component[a] = component[b] = min(component[a], component[b])
+    alone = {a for a, b in pairs if a == b} - {i for a, b in pairs if a != b for i in (a, b)}
+    got = result(connected_components(spark.createDataFrame(pairs, "a long, b long")), "id", "component")
+    assert got == sorted(((i, c) for i, c in component.items() if i not in alone), key=repr)
+
+
+def test_pipeline_stages_take_effect(spark, tmp_path):
+    rng = random.Random(9)
+    words = ["".join(rng.choices("abcdefghij", k=rng.randint(3, 8))) for _ in range(900)]
+    text = lambda n: " ".join(rng.sample(words, n))
+    passage = text(55)
+    rows = [(i, f"{text(70)}\n{passage if i < 6 else text(55)}\n{text(60)}", "en", f"s{i % 2}") for i in range(40)]
+    rows += [(100, rows[7][1], "en", "s1"), (101, "too short", "en", "s0"), (102, None, None, None), (103, "buy now " * 200, "en", "s0")]
+    docs = spark.createDataFrame([(*row, len(row[1] or "")) for row in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    kept = {}
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        docs = stored(stage(spark, docs, str(tmp_path)), "stage")
+        assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
+        kept[name] = {r.doc_id: r for r in docs.collect()}
+    assert set(kept["quality rules"]) == {*range(40), 100}
+    assert set(kept["near-duplicates"]) == set(range(40))
+    cut = kept["repeated strings"]
+    assert all(passage not in cut[i].text and len(cut[i].text) == cut[i].n_chars for i in range(6))
+    assert all(cut[i].text == rows[i][1] for i in range(6, 40))
+    ids = corpus_pipeline.run(spark, str(tmp_path))
+    assert set(ids.columns) == {"doc_id", "source", "n_tokens", "ids"}
+    ranks = {rank: piece for piece, rank in byte_pair.read_ranks().items()}
+    decoded = {r.doc_id: b"".join(ranks[i] for i in r.ids).decode() for r in ids.collect()}
+    assert decoded and all(text == cut[i].text for i, text in decoded.items())
+    nothing = spark.read.parquet(f"{tmp_path}/documents.parquet").where("false")
+    for _, stage in corpus_pipeline.STAGES:
+        nothing = stage(spark, nothing, str(tmp_path))
+        assert nothing.count() == 0
+
+
 def test_words_are_split_and_merged_alike_on_every_path():
     import random
     import re
