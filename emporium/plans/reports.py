@@ -547,11 +547,11 @@ def products_bought_together(items: DataFrame, part: int = BASKET_PART) -> DataF
         .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
     )
     per_product = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-    total = baskets.agg(F.count_distinct("order_id").alias("baskets"), F.lit(1).alias("_k"))
+    total = baskets.agg(F.count_distinct("order_id").alias("baskets"))  # one row
     return (
         pairs.join(per_product.select(F.col("product_id").alias("product_a"), F.col("n").alias("orders_a")), "product_a")
         .join(per_product.select(F.col("product_id").alias("product_b"), F.col("n").alias("orders_b")), "product_b")
-        .withColumn("_k", F.lit(1)).join(total, "_k")
+        .crossJoin(total)
         .select(
             "product_a", "product_b", "orders", "orders_a", "orders_b",
             (F.col("orders").cast("double") * F.col("baskets") / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift"),
@@ -572,10 +572,10 @@ def low_review_words(reviews: DataFrame) -> DataFrame:
     low = F.count_if(F.col("review_score") < 3)
     words = F.array_distinct(F.transform(F.regexp_extract_all("review_message", F.lit(REVIEW_WORD), F.lit(0)), F.lower))
     per_word = rated.select("review_score", F.explode(words).alias("word")).groupBy("word").agg(
-        F.count(F.lit(1)).alias("reviews"), low.alias("low_reviews"), F.lit(1).alias("_k")
+        F.count(F.lit(1)).alias("reviews"), low.alias("low_reviews")
     )
-    overall = rated.agg(exact_ratio(low, F.count(F.lit(1))).alias("_overall"), F.lit(1).alias("_k"))
+    overall = rated.agg(exact_ratio(low, F.count(F.lit(1))).alias("_overall"))  # one row
     share = exact_ratio("low_reviews", "reviews")
-    return per_word.join(overall, "_k").select(
+    return per_word.crossJoin(overall).select(
         "word", "reviews", "low_reviews", share.alias("low_share"), F.try_divide(share, F.col("_overall")).alias("lift")
     )
