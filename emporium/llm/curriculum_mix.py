@@ -74,27 +74,31 @@ def plan_mix(docs: DataFrame) -> DataFrame:
     sized = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
         F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("size"),
-    ).select("doc", "size", _source_key().alias("source_key"), order.alias("order"))
+    ).select("doc", "doc.doc_id", "size", _source_key().alias("source_key"), order.alias("order"))
     sized = sized.withColumn("slice", F.pmod(F.shiftrightunsigned("order", 40), F.lit(SLICES)).cast("int"))
     slices = sized.groupBy("source_key", "slice").agg(F.sum("size").alias("slice_size"))
     earlier = Window.partitionBy("source_key").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.withColumn("slice_start", F.coalesce(F.sum("slice_size").over(earlier), F.lit(0)))
     targets = source_targets(slices.groupBy("source_key").agg(F.sum("slice_size").alias("source_size")))
     within = (
-        Window.partitionBy("source_key", "slice").orderBy("order", "doc.doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy("source_key", "slice").orderBy("order", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
     )
     # The half word makes up for the rounding of targets, which are doubles.
     rounds = F.coalesce(F.floor(F.try_divide(F.col("target") + 0.5, F.col("source_size"))), F.lit(0))
     targets = targets.withColumns({"rounds": rounds, "last_round": F.col("target") + 0.5 - rounds * F.col("source_size")})
-    placed = (
-        sized.join(slices.join(targets, "source_key"), ["source_key", "slice"])
-        .withColumn("start", F.col("slice_start") + F.coalesce(F.sum("size").over(within), F.lit(0)))
-        .withColumn("fits", F.col("start") + F.col("size") <= F.col("last_round"))
-    )
-    placed = placed.join(_fillers(placed), "source_key", "left")
+
+    def placed(rows: DataFrame, plan: DataFrame) -> DataFrame:
+        start = F.col("slice_start") + F.coalesce(F.sum("size").over(within), F.lit(0))
+        rows = rows.join(plan, ["source_key", "slice"]).withColumn("start", start)
+        return rows.withColumn("fits", F.col("start") + F.col("size") <= F.col("last_round"))
+
+    # What is left over is found without the texts, which are shuffled once, to their place.
+    plan = slices.join(targets, "source_key")
+    fillers = _fillers(placed(sized.drop("doc"), plan))
+    mix = placed(sized, plan.join(fillers, "source_key", "left"))
     last = F.col("fits") | F.coalesce(F.col("size") <= F.col("filler"), F.lit(False))
     copies = F.when(F.col("size") > 0, F.col("rounds") + last.cast("long")).otherwise(F.lit(0))
-    return placed.select("doc", "size", "source_size", "target", "slope", "start", copies.cast("long").alias("copies"))
+    return mix.select("doc", "size", "source_size", "target", "slope", "start", copies.cast("long").alias("copies"))
 
 
 def _fillers(placed: DataFrame) -> DataFrame:
