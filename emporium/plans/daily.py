@@ -29,14 +29,15 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from emporium.operators.quality import CheckFailed, has_errors
-from emporium.plans import checks, customers, incremental
+from emporium.plans import checks, customers, erasure, incremental
 from emporium.plans.warehouse import ORDER_PARTITION, Warehouse
 from emporium.sources import ingest
 from emporium.sources.raw import RAW_TABLES
@@ -180,6 +181,18 @@ class DailyRun:
         table.replace(changed)
         return table.read()
 
+    def personal_tables(self) -> dict[str, VersionedTable]:
+        """The stored datasets that hold personal data."""
+        raw = {t: ingest.raw_table(self.spark, self.raw_root, t) for t in ("raw_customers", "raw_order_reviews")}
+        return raw | {HISTORY: self.history().table} | {t: self.mart_table(t) for t in ("fct_orders", "dim_customers")}
+
+    def erase_people_without_orders_since(self, since: dt.datetime) -> DataFrame:
+        """Erase the personal data of people without an order since then, and report it; see :mod:`erasure`."""
+        w = self.warehouse()
+        with self._locked():
+            people = erasure.people_without_orders_since(w.stg_customers, w.stg_orders, since)
+            return erasure.erase_people(self.personal_tables(), people)
+
     def check_report(self, marts: dict[str, DataFrame]) -> DataFrame:
         """Store the full check report over the stored raw, staged and mart tables."""
         w = self.warehouse()
@@ -206,6 +219,17 @@ class DailyRun:
     def _lock_path(self) -> str:
         return f"{self.output}/_run.lock"
 
+    @contextmanager
+    def _locked(self) -> Iterator[None]:
+        """Hold the output location; any other run fails meanwhile."""
+        fs, lock = hadoop_fs(self.spark, self._lock_path())
+        if not fs.createNewFile(lock):
+            raise RunLocked(f"another run holds {self._lock_path()}")
+        try:
+            yield
+        finally:
+            fs.delete(lock, False)
+
     def run(self) -> DataFrame:
         """All steps in order under the output location's lock; returns rows per dataset.
 
@@ -213,18 +237,13 @@ class DailyRun:
         so a failed run still leaves a complete, inspectable output.  When a
         check errors the run then fails with :class:`RunChecksFailed`.
         """
-        fs, lock = hadoop_fs(self.spark, self._lock_path())
-        if not fs.createNewFile(lock):
-            raise RunLocked(f"another run holds {self._lock_path()}")
-        try:
+        with self._locked():
             self.ingest()
             self.source_freshness()
             self.prepare()
             self.snapshot_customers()
             report = self.check_report(self.build_marts())
             built = self.dataset_counts()
-        finally:
-            fs.delete(lock, False)
         if has_errors(report):
             raise RunChecksFailed(f"check report under {self.output}/reports/check_report holds errors", report, built)
         return built
