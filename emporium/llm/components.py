@@ -22,6 +22,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     node's smaller neighbours, and ends when a pass changes nothing.  The number of
     passes grows with the logarithm of the largest component.  Links to oneself and
     repeated links do no harm; nodes without any other node are left out.
+
+    The centre of a large star has a large share of all links.  What is joined to links is
+    therefore read from storage: it is broadcast while it is small, and beyond that adaptive
+    execution can split the centre's links over tasks, which it does not do for a side that
+    comes straight from an aggregate.
     """
     edges = links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).where("high > low").distinct()
     edges, before = stored(edges, "links"), None
@@ -32,9 +37,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = state
         around = edges.select(F.col("high").alias("node"), F.col("low").alias("other")).union(edges.select("low", "high"))
         least = around.groupBy("node").agg(F.min("other").alias("least")).select("node", F.least("node", "least").alias("least"))
+        least = stored(least, "least-neighbours")
         large = around.where("other > node").join(least, "node").select(F.col("other").alias("high"), F.col("least").alias("low"))
         large = large.distinct()
-        hub = large.groupBy("high").agg(F.min("low").alias("hub"))
+        hub = stored(large.groupBy("high").agg(F.min("low").alias("hub")), "hubs")
         small = large.join(hub, "high").select(F.col("low").alias("high"), F.col("hub").alias("low")).where("high > low")
         edges = stored(small.union(hub).distinct(), "links")
     return edges.select(F.col("high").alias("id"), F.col("low").alias("component")).union(

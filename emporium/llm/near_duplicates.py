@@ -219,5 +219,5 @@ def duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, similarity: int =
 
 def keep_one_of_each(docs: DataFrame, shingle: int = SHINGLE, similarity: int = SIMILARITY) -> DataFrame:
     """The documents without those that stand behind another one of their group, with all their columns."""
-    behind = duplicate_groups(docs, shingle, similarity).where("NOT kept").select(F.col("doc_id").alias("behind")).distinct()
-    return docs.join(behind, F.col("doc_id") == F.col("behind"), "left_anti")
+    behind = duplicate_groups(docs, shingle, similarity).where("NOT kept").select("doc_id").distinct()
+    return docs.join(behind, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -124,6 +124,15 @@ def test_components_of_a_long_chain(spark):
     assert result(connected_components(links), "id", "component") == sorted(((i, 0) for i in range(200)), key=repr)
 
 
+def test_components_around_large_stars(spark):
+    """The centre's place among the ids does not matter."""
+    stars = [(0, i) for i in range(1, 3000)] + [(9999, i) for i in range(3000, 6000)] + [(8000, i) for i in range(7000, 9000)]
+    chain = [(i, i + 1) for i in range(10_000, 10_200)] + [(10_200, 9999)]
+    got = dict(result(connected_components(spark.createDataFrame(stars + chain, "a long, b long")), "id", "component"))
+    starts = {0: range(3000), 3000: [*range(3000, 6000), 9999, *range(10_000, 10_201)], 7000: range(7000, 9000)}
+    assert got == {i: first for first, members in starts.items() for i in members}
+
+
 def test_quality_counts_and_verdicts(docs, rows):
     got = {r["doc_id"]: r for r in host_quality.judge(docs).collect()}
     for i, text, *_ in rows:
