@@ -60,27 +60,29 @@ def pieces(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBa
             at = to
 
 
+def _powers(base: int, n: int) -> np.ndarray:
+    steps = np.full(n, base, U64)
+    steps[:1] = 1
+    return np.cumprod(steps, dtype=U64)
+
+
 class RangeHash:
-    """64-bit fingerprints of arbitrary ranges of one byte buffer."""
+    """64-bit fingerprints of arbitrary ranges of one byte buffer.
 
-    _powers: np.ndarray = np.ones(1, U64)
-    _inverses: np.ndarray = np.ones(1, U64)
+    Nothing is kept for the next buffer: Python workers outlive a stage, and what they keep
+    adds to the memory of every later one.
+    """
 
     def __init__(self, data: np.ndarray, seed: int = 11):
-        if len(RangeHash._powers) <= len(data):
-            n = max(1 << 16, len(data) + 1 + len(data) // 4)
-            for name, base in (("_powers", _BASE), ("_inverses", pow(_BASE, -1, 2**64))):
-                steps = np.full(n, base, U64)
-                steps[0] = 1
-                setattr(RangeHash, name, np.cumprod(steps, dtype=U64))
         values = _BYTE_VALUES[seed][data]
-        values *= RangeHash._powers[: len(data)]
+        values *= _powers(_BASE, len(data))
         self._sums = np.zeros(len(data) + 1, U64)
         np.cumsum(values, out=self._sums[1:])
+        self._inverses = _powers(pow(_BASE, -1, 2**64), len(data) + 1)
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         out = self._sums[ends] - self._sums[starts]
-        out *= RangeHash._inverses[starts]
+        out *= self._inverses[starts]
         return out
 
     def fixed(self, length: int) -> np.ndarray:
@@ -89,7 +91,7 @@ class RangeHash:
         if n <= 0:
             return np.zeros(0, U64)
         out = self._sums[length:] - self._sums[:n]
-        out *= RangeHash._inverses[:n]
+        out *= self._inverses[:n]
         return out
 
 
