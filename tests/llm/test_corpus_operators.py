@@ -101,7 +101,10 @@ def test_near_duplicates_match_all_pairs(docs, rows):
     got = near_duplicates.duplicate_groups(docs)
     expected = sorted(((i, len(sets[i]), group[i], group[i] == i) for i, *_ in rows), key=repr)
     assert result(got, "doc_id", "n_shingles", "component_id", "kept") == expected
-    assert near_duplicates.keep_one_of_each(docs).columns == docs.columns
+    more = docs.withColumn("behind", F.lit(1))
+    kept = near_duplicates.keep_one_of_each(more)
+    assert kept.columns == more.columns
+    assert result(kept, "doc_id") == sorted(((i,) for i, *_ in rows if group[i] == i), key=repr)
 
 
 def test_corpus_keeps_one_of_documents_that_share_five_word_shingles(spark):
