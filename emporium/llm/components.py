@@ -19,7 +19,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """(id, component) for every node of ``links`` (columns ``a`` and ``b``); a component is named by its smallest id.
 
     Each pass links every node's larger neighbours to its smallest one, then every
-    node's smaller neighbours, and ends when a pass changes nothing.  The number of
+    node's smaller neighbours.  The search ends when only stars are left: each node is
+    the smallest of its links, or has a single link to such a node.  The number of
     passes grows with the logarithm of the largest component.  Links to oneself and
     repeated links do no harm; nodes without any other node are left out.
 
@@ -29,17 +30,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     comes straight from an aggregate.
     """
     edges = links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).where("high > low").distinct()
-    edges, before = stored(edges, "links"), None
+    edges = stored(edges, "links")
     while True:
-        state = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("high", "low"))).first()
-        if state == before:
-            break
-        before = state
         around = edges.select(F.col("high").alias("node"), F.col("low").alias("other")).union(edges.select("low", "high"))
-        least = around.groupBy("node").agg(F.min("other").alias("least")).select("node", F.least("node", "least").alias("least"))
-        least = stored(least, "least-neighbours")
+        smaller, larger = F.count_if(F.expr("other < node")), F.count_if(F.expr("other > node"))
+        least = around.groupBy("node").agg(
+            F.min("other").alias("least"), ((smaller > 1) | (smaller > 0) & (larger > 0)).alias("open")
+        )
+        least = stored(least.select("node", F.least("node", "least").alias("least"), "open"), "least-neighbours")
+        if least.where("open").isEmpty():
+            break
         large = around.where("other > node").join(least, "node").select(F.col("other").alias("high"), F.col("least").alias("low"))
-        large = large.distinct()
         hub = stored(large.groupBy("high").agg(F.min("low").alias("hub")), "hubs")
         small = large.join(hub, "high").select(F.col("low").alias("high"), F.col("hub").alias("low")).where("high > low")
         edges = stored(small.union(hub).distinct(), "links")
