@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from emporium.llm import text_keys as tk
-from emporium.llm.chunk_exchange import Chunks, answer, bits, both, hit, key_ranges, range_flags
+from emporium.llm.chunk_exchange import Chunks, answer, bits, both, hit, key_ranges, range_flags, range_start
 
 WINDOW = 13
 CELLS_PER_BYTE = 4
@@ -56,10 +56,6 @@ class _Windows:
         self.ids = ids.fill_null(0).to_numpy()[self.doc]
         self.valid = tk.runs_inside(self.words, size, len(self.keys)) & ids.is_valid().to_numpy(zero_copy_only=False)[self.doc]
 
-    def cells(self, width: int) -> np.ndarray:
-        """The sketch cell of every window: the top bits of its key, so that cells sort as keys do."""
-        return self.keys // np.uint64((1 << 64) // width + 1)
-
 
 def _gaps(sorted_cells: np.ndarray) -> bytes:
     """Sorted cells as 16-bit gaps; 65535 stands for a longer gap that goes on in the next value."""
@@ -70,6 +66,17 @@ def _gaps(sorted_cells: np.ndarray) -> bytes:
     return out.tobytes()
 
 
+def _sketch(sorted_keys: np.ndarray, parts: int, width: int) -> dict[int, bytes]:
+    """The packed cells of each key range.
+
+    A window's cell is the top bits of its key, so that cells sort as keys do.  Cells are numbered
+    from the start of their range: with numbers from 0 in all ranges, the gap before the first
+    cell would take more room the larger the corpus is, in every message.
+    """
+    widest = np.uint64((1 << 64) // width + 1)
+    return {part: _gaps(sorted_keys[a:b] // widest - range_start(part, parts) // widest) for part, a, b in key_ranges(sorted_keys, parts)}
+
+
 def _cells_of(packed: bytes) -> np.ndarray:
     gaps = np.frombuffer(packed, np.uint16)
     return np.cumsum(gaps.astype(np.uint64))[gaps != 65535]
@@ -124,12 +131,10 @@ def remove_repeated_passages(docs: DataFrame, size: int = WINDOW) -> DataFrame:
     """doc_id, n_words, n_removed and kept_text for every document."""
     chunks = Chunks(docs)
     parts, width = chunks.count, max(1 << 16, CELLS_PER_BYTE * chunks.bytes)
-    widest = np.uint64((1 << 64) // width + 1)
 
     def sketch(texts: pa.Table, _: dict[int, bytes]) -> dict[int, bytes]:
         w = _Windows(texts, size)
-        keys = np.sort(w.keys[w.valid])
-        return {part: _gaps(keys[a:b] // widest) for part, a, b in key_ranges(keys, parts)}
+        return _sketch(np.sort(w.keys[w.valid]), parts, width)
 
     def estimated(w: _Windows, replies: dict[int, bytes]) -> np.ndarray:
         """Indices of the valid windows in cells counted more than once, in key order."""

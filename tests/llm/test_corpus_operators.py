@@ -47,6 +47,13 @@ def result(df, *columns):
     return sorted(map(tuple, df.select(*columns).collect()), key=repr)
 
 
+def test_a_sketch_takes_a_few_bytes_for_each_window_in_a_large_corpus():
+    keys = np.sort(np.random.default_rng(1).integers(0, 2**64, 500_000, np.uint64, endpoint=False))
+    sketch = repeated_windows._sketch(keys, parts=1000, width=24 * 10**9)
+    assert sum(map(len, sketch.values())) < 4 * len(keys)
+    assert sum(len(repeated_windows._cells_of(packed)) for packed in sketch.values()) == len(keys)
+
+
 @pytest.mark.parametrize("chunk_bytes", [2_000, 10**9])
 def test_repeated_windows_and_strings(docs, rows, monkeypatch, chunk_bytes):
     make = chunk_exchange.Chunks
