@@ -13,7 +13,9 @@ following forms leads to the word's root.
    largest number that any single edit can change bounds how many grams a near word
    must share.
 4. Words that must share several grams meet by ``SHARED`` of their rarest ones at
-   once, instead of by the long lists of words that hold a single gram.
+   once, instead of by the long lists of words that hold a single gram.  A word is
+   filed under dozens of such sets, of which Spark's size estimates know nothing, so
+   the joins ask for a merge: else the whole index would be collected and broadcast.
 5. Pairs that meet are verified by their edit distance.
 
 Null and empty texts have no words; repeated rows count as often as they occur.
@@ -125,7 +127,7 @@ def near_pairs(words: DataFrame) -> DataFrame:
     filed = words.select("word", "n").mapInArrow(index, "word string, n long, points array<string>")
     filed = filed.select(F.explode("points").alias("point"), "word", "n").select(F.xxhash64("point").alias("point"), "word", "n")
     other = filed.select("point", F.col("word").alias("near"), F.col("n").alias("near_n"))
-    met = filed.join(other, "point").where(
+    met = filed.join(other.hint("merge"), "point").where(
         "word < near AND abs(length(word) - length(near)) <= 1 AND levenshtein(word, near, 1) = 1"
     )
     pairs = met.select("word", "n", "near", "near_n").distinct()
@@ -144,7 +146,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     roots = stored(forms.select("word", F.coalesce("form", "word").alias("root")), "roots")
     while True:
         following = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        ahead = stored(roots.join(following, "root").select("word", "root", "next"), "roots")
+        ahead = stored(roots.join(following.hint("merge"), "root").select("word", "root", "next"), "roots")
         roots = ahead.select("word", F.col("next").alias("root"))
         if ahead.where("root <> next").isEmpty():
             return roots
@@ -175,4 +177,4 @@ def variant_forms(docs: DataFrame, shortest: int = 6, least: int = 5, ratio: int
         ),
         "forms",
     )
-    return forms.join(_roots(forms), "word").select("word", "form", "root", "n", "n_near", "form_n")
+    return forms.join(_roots(forms).hint("merge"), "word").select("word", "form", "root", "n", "n_near", "form_n")

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from emporium.llm import corpus_queries, exact_copies, repeating_runs, spelling_variants
+from emporium.llm.components import stored
 
 SCHEMA = "doc_id long, text string, digest string, word string, n long"  # the last three clash with result names
 
@@ -172,6 +173,12 @@ def test_variants_match_all_pairs(spark):
     assert result(got, *got.columns) == sorted(expected, key=repr)
 
 
+def test_the_index_of_words_is_not_broadcast(spark):
+    words = stored(spark.createDataFrame([("spelling", 9), ("speling", 5)], "word string, n long"), "words")
+    plan = spelling_variants.near_pairs(words)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert exact_copies.copy_groups(none).count() == 0
