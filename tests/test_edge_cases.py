@@ -230,6 +230,23 @@ def test_row_count_difference_only_when_counts_differ(spark):
     assert (row["s"], row["t"], row["difference"]) == (3, 2, 1)
 
 
+def test_packed_text_is_equal_only_where_the_text_is(spark):
+    texts = ["", "0", "00", "01", "0100", "ab", "AB", "ab\n", "abc", "«", "\x00", "\x01", "\x00ab", "ab" * 16, "é" * 16, None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select("t", C.packed_text("t").alias("p"))
+    packed = {r["t"]: r["p"] for r in df.collect()}
+    assert packed[None] is None and len({bytes(p) for p in packed.values() if p is not None}) == len(texts) - 1
+    assert len(packed["ab" * 16]) == 17
+
+
+def test_a_line_of_an_order_is_sent_once(spark):
+    lines = [("o1", "p1", "s1", 1), ("o1", "p2", "s1", 2), ("o1", "p2", None, 3), ("o2", None, None, 4), (None, "p1", "s1", 5)]
+    items = spark.createDataFrame(lines, "order_id string, product_id string, seller_id string, item_price int")
+    rollup = marts.item_rollup(items.withColumn("freight_value", F.lit(0)))
+    got = {r["order_id"]: (r["item_count"], r["distinct_product_count"], r["distinct_seller_count"]) for r in rollup.collect()}
+    assert got == {"o1": (3, 2, 1), "o2": (1, 0, 0), None: (1, 1, 1)}
+    assert "Expand" not in rollup._jdf.queryExecution().executedPlan().toString()
+
+
 def test_check_runner_reports_planted_failures(spark):
     df = spark.createDataFrame([("a", 1), ("a", None), (None, 2)], "k string, n int")
     checks = [

@@ -8,8 +8,11 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import os
+import pathlib
 import tempfile
 
+from pyspark.sql import functions as F
+
 from emporium.plans import incremental
 from emporium.plans.warehouse import ORDER_PARTITION, order_fact_table, read_stored_fact
 from emporium.sources.store import VersionedTable
@@ -120,3 +123,11 @@ def test_stored_customer_history_matches_the_snapshot_chain_and_keeps_old_months
         raise AssertionError("an earlier run time was accepted")
     except ValueError:
         pass
+
+
+def test_stored_ids_take_less_than_their_digits(spark):
+    location = _location("t")
+    ids = spark.range(20_000, numPartitions=1).select(F.md5(F.col("id").cast("string")).alias("id"))
+    VersionedTable(spark, location).replace(ids)
+    files = pathlib.Path(location, "data", "v1").glob("part-*")
+    assert sum(f.stat().st_size for f in files) < 24 * 20_000
