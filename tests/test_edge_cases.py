@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from emporium.functions import columns as C
 from emporium.operators import history as H
 from emporium.operators import quality as Q
-from emporium.plans import marts, staging
+from emporium.operators.relational import packed, unpacked
+from emporium.plans import marts, staging, warehouse
 from emporium.sources.raw import RAW_SCHEMAS
 
 D = decimal.Decimal
@@ -238,6 +239,20 @@ def test_packed_text_is_equal_only_where_the_text_is(spark):
     assert len(packed["ab" * 16]) == 17
 
 
+def test_unpacked_text_is_the_text_again(spark):
+    texts = ["", "0", "01", "0100", "ab", "AB", "ab\n", "abc", "«", "\x00", "\x01ab", "0f" * 16, "é" * 16, None]
+    df = packed(spark.createDataFrame([(t,) for t in texts], "t string"), "t")
+    assert dict(df.dtypes) == {"t": "binary"} and packed(df, "t").schema == df.schema
+    assert [r["t"] for r in unpacked(df, "t").collect()] == texts
+
+
+def test_joins_of_facts_move_packed_ids(spark, sf001):
+    w = warehouse.Warehouse(spark, sf001)
+    for fact in (w.fct_orders, w.fct_order_items, w.fct_payments):
+        plan = fact._jdf.queryExecution().optimizedPlan().toString()
+        assert "unhex(" in plan[plan.index("Join"):], plan
+
+
 def test_a_line_of_an_order_is_sent_once(spark):
     lines = [("o1", "p1", "s1", 1), ("o1", "p2", "s1", 2), ("o1", "p2", None, 3), ("o2", None, None, 4), (None, "p1", "s1", 5)]
     items = spark.createDataFrame(lines, "order_id string, product_id string, seller_id string, item_price int")
