@@ -131,3 +131,11 @@ def test_stored_ids_take_less_than_their_digits(spark):
     VersionedTable(spark, location).replace(ids)
     files = pathlib.Path(location, "data", "v1").glob("part-*")
     assert sum(f.stat().st_size for f in files) < 24 * 20_000
+
+
+def test_rows_move_to_their_partition_with_packed_ids(spark, tmp_path):
+    df = spark.createDataFrame([("ab" * 16, "x"), (None, "y"), ("Ab", None)], "id string, part string")
+    gathered = VersionedTable(spark, str(tmp_path), "part")._gathered(df)
+    assert sorted(map(str, gathered.collect())) == sorted(map(str, df.collect()))
+    plan = gathered._jdf.queryExecution().optimizedPlan().toString()
+    assert "unhex(" in plan[plan.index("RebalancePartitions"):], plan
