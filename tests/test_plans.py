@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from emporium.plans import datasets, warehouse
+from emporium.plans import customers, datasets, warehouse
 
 LAZY_QUERIES = [
     warehouse.stg_customers, warehouse.stg_orders, warehouse.stg_order_items, warehouse.stg_order_payments,
@@ -61,3 +61,9 @@ def test_top_products_limit_each_task_before_the_shuffle(spark, sf001):
     plan = _plan(datasets.top_products_per_category(spark, sf001))
     partial = [line for line in plan.splitlines() if "WindowGroupLimit" in line and "Partial" in line]
     assert partial, plan
+
+
+def test_addresses_meet_orders_by_packed_ids(spark, sf001):
+    w = warehouse.Warehouse(spark, sf001)
+    plan = customers.latest_customer_address(w.stg_customers, w.stg_orders)._jdf.queryExecution().optimizedPlan().toString()
+    assert "unhex(" in plan[plan.index("Join"):], plan
