@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from emporium.functions.columns import normalize_code, timestamp_literal, year_month
 from emporium.operators.quality import run_checks
-from emporium.operators.relational import keep_max_per_key
+from emporium.operators.relational import keep_max_per_key, narrowed
 from emporium.plans import checks, customers, marts
 from emporium.plans.incremental import ORDER_KEY, differing_keys, replace_rows
 from emporium.plans.warehouse import ORDER_PARTITION, Warehouse
@@ -115,7 +115,8 @@ class ChangedWarehouse:
         """Store everything as loaded, with a first customer history run at ``as_of``."""
         w = self.loaded
         history = self.history.apply(customers.latest_customer_address(w.stg_customers, w.stg_orders), as_of)
-        orders = w.raw.raw_orders.withColumns({"change_id": F.lit(None).cast("long"), "changed_in": F.lit(None).cast("string")})
+        none = {"change_id": "long", "changed_in": "string", "earlier_customers": "array<string>"}
+        orders = w.raw.raw_orders.withColumns({name: F.lit(None).cast(kind) for name, kind in none.items()})
         tables = {
             "raw_orders": orders.withColumn(ORDER_PARTITION, year_month("order_purchase_timestamp")),
             "fct_orders": w.fct_orders.withColumn(ORDER_PARTITION, year_month("order_date")),
@@ -138,21 +139,25 @@ class ChangedWarehouse:
         if not self._done("raw_orders", as_of):
             self._replace("raw_orders", self._newer_orders(changes.where(F.col("arrived_at") <= timestamp_literal(as_of)), tag), tag)
         w = self.current()
-        self.history.apply(customers.latest_customer_address(w.stg_customers, w.stg_orders), as_of)
-
-        changed = self.table("raw_orders").read().where(F.col("changed_in") == tag).select(ORDER_KEY)
-        orders = w.stg_orders.join(changed, ORDER_KEY, "left_semi")
-        of_changed = lambda rows: rows.join(changed, ORDER_KEY, "left_semi")
+        rows = self.table("raw_orders").read().where(F.col("changed_in") == tag)
+        people = self._people_of(w, rows).checkpoint()
+        some = self._warehouse_of(w, people)
+        self.history.apply(customers.latest_customer_address(some.stg_customers, some.stg_orders), as_of, partial=True)
+
+        changed = rows.select(ORDER_KEY)
+        of_changed = lambda rows: narrowed(rows, ORDER_KEY, changed).join(changed, ORDER_KEY, "left_semi")
+        orders = of_changed(w.stg_orders)
+        items = marts.order_items_enriched(of_changed(w.stg_order_items), w.stg_products, w.stg_category_translation)
         facts = {
             "fct_orders": w.fct_orders_for(orders),
-            "fct_order_items": marts.fct_order_items(of_changed(w.order_items_enriched), orders),
+            "fct_order_items": marts.fct_order_items(items, orders),
             "fct_payments": marts.fct_payments(of_changed(w.stg_order_payments), orders),
         }
         jobs = {
             name: partial(self._replace, name, rows.withColumn(ORDER_PARTITION, year_month("order_date")), tag, changed)
             for name, rows in facts.items()
         }
-        jobs["dim_customers"] = partial(self._refresh_people, w, tag)
+        jobs["dim_customers"] = partial(self._refresh_people, some, people, tag)
         run_together({name: job for name, job in jobs.items() if not self._done(name, as_of)})
         tables = {name: self.read(name) for name in self.PARTS if name != "mart_checks"}
         self.table("mart_checks").replace(run_checks(checks.mart_suite(), tables), tag)
@@ -160,18 +165,34 @@ class ChangedWarehouse:
     def _replace(self, name: str, rows: DataFrame, tag: str, keys: DataFrame | None = None) -> None:
         replace_rows(self.table(name), ORDER_KEY, rows, keys, tag)
 
-    def _refresh_people(self, w: Warehouse, tag: str) -> None:
-        people = w.dim_customers(self.history.read()).checkpoint()
-        differing = differing_keys(self.read("dim_customers"), people, customers.PERSON)
-        rows = people.join(differing, customers.PERSON, "left_semi").select(*people.columns, id_part(customers.PERSON))
+    def _people_of(self, w: Warehouse, changed: DataFrame) -> DataFrame:
+        """The people to whom the changed orders belong or belonged before."""
+        holders = changed.select(F.explode(F.concat(F.array("customer_id"), F.coalesce("earlier_customers", F.array().cast("array<string>")))).alias("customer_id"))
+        rows = narrowed(w.stg_customers, "customer_id", holders).join(holders, "customer_id", "left_semi")
+        return rows.select(customers.PERSON).distinct()
+
+    def _warehouse_of(self, w: Warehouse, people: DataFrame) -> Warehouse:
+        """The warehouse with all customer rows and orders of these people, and those of few others."""
+        rows = narrowed(w.stg_customers, customers.PERSON, people)
+        orders = narrowed(w.stg_orders, "customer_id", rows)
+        return Warehouse(self.spark, w.raw_folder, w.raw, {"stg_customers": rows, "stg_orders": orders})
+
+    def _refresh_people(self, some: Warehouse, people: DataFrame, tag: str) -> None:
+        """Write the customers again whose history or order figures differ; ``some`` holds the orders of ``people``."""
+        of_people = lambda rows: narrowed(rows, customers.PERSON, people)
+        people_now = some.dim_customers(of_people(self.history.read())).checkpoint()
+        differing = differing_keys(of_people(self.read("dim_customers")), people_now, customers.PERSON)
+        rows = people_now.join(differing, customers.PERSON, "left_semi").select(*people_now.columns, id_part(customers.PERSON))
         replace_rows(self.table("dim_customers"), customers.PERSON, rows, differing, tag)
 
     def _newer_orders(self, changes: DataFrame, tag: str) -> DataFrame:
         """The newest change of each order that is newer than what is stored, as rows of the stored orders."""
         newest = keep_max_per_key(changes.drop("arrived_at"), [ORDER_KEY], [F.col("change_id")])
-        stored = self.table("raw_orders").read().groupBy(ORDER_KEY).agg(F.max("change_id").alias("_known"))
+        stored = narrowed(self.table("raw_orders").read(), ORDER_KEY, newest).groupBy(ORDER_KEY).agg(
+            F.max("change_id").alias("_known"), F.collect_set("customer_id").alias("earlier_customers")
+        )
         fresh = newest.join(stored, ORDER_KEY, "left").where("_known IS NULL OR change_id > _known")
         return fresh.select(
-            *RAW_SCHEMAS["raw_orders"].names, "change_id", F.lit(tag).alias("changed_in"),
+            *RAW_SCHEMAS["raw_orders"].names, "change_id", F.lit(tag).alias("changed_in"), "earlier_customers",
             year_month("order_purchase_timestamp").alias(ORDER_PARTITION),
         )

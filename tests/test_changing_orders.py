@@ -140,6 +140,17 @@ def test_changed_warehouse_equals_a_full_build(spark, tmp_path):
     assert versions == {name: target.table(name).manifest().version for name in target.PARTS}
 
 
+def test_an_order_that_changes_hands_counts_for_its_new_customer_only(spark, tmp_path):
+    loaded = Warehouse(spark, folder_of(spark, tmp_path))
+    target = order_changes.ChangedWarehouse(loaded, new_work_location(spark, "moved"), (dt.date(2023, 1, 1), dt.date(2023, 1, 3)))
+    target.build(at("2024-01-01"))
+    before = rows_of(target.read("dim_customers"))
+    ids = [r["order_id"] for r in loaded.stg_orders.where("customer_id <> 'c1'").select("order_id").distinct().collect()]
+    target.apply(spark.createDataFrame([_change(i, 1, order, "shipped") for i, order in enumerate(ids)], ORDER_CHANGES_SCHEMA), at("2024-02-09"))
+    full = target.current().dim_customers(target.history.read())
+    assert ids and rows_of(target.read("dim_customers"), *full.columns) == rows_of(full) != before
+
+
 def test_large_baskets_are_paired_in_parts(spark):
     rng = random.Random(2)
     lines = [(f"o{i}", f"p{rng.randrange(12)}") for i in range(20) for _ in range(rng.randrange(5))] + [("big", f"p{i}") for i in range(40)] + [("o1", None)]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from emporium.functions import columns as C
 from emporium.operators import history as H
 from emporium.operators import quality as Q
-from emporium.operators.relational import packed, unpacked
+from emporium.operators.relational import narrowed, packed, unpacked
 from emporium.plans import marts, staging, warehouse
 from emporium.sources.raw import RAW_SCHEMAS
 
@@ -246,6 +246,14 @@ def test_unpacked_text_is_the_text_again(spark):
     assert [r["t"] for r in unpacked(df, "t").collect()] == texts
 
 
+def test_narrowed_rows_hold_every_row_of_a_present_key(spark):
+    rows = spark.range(20_000).select(F.md5((F.col("id") % 10_000).cast("string")).alias("k"), "id")
+    rows = rows.unionByName(spark.createDataFrame([(None, -1)], "k string, id long"))
+    kept = {r["id"] for r in narrowed(rows, "k", rows.where("id < 100")).collect()}
+    assert kept >= {-1, *range(100), *range(10_000, 10_100)} and len(kept) < 300
+    assert [r["id"] for r in narrowed(rows, "k", rows.where("id < -1")).collect()] == [-1]
+
+
 def test_joins_of_facts_move_packed_ids(spark, sf001):
     w = warehouse.Warehouse(spark, sf001)
     for fact in (w.fct_orders, w.fct_order_items, w.fct_payments):
@@ -253,6 +261,15 @@ def test_joins_of_facts_move_packed_ids(spark, sf001):
         assert "unhex(" in plan[plan.index("Join"):], plan
 
 
+def test_a_partial_history_run_leaves_other_people_alone(spark):
+    schema = "person string, city string"
+    first = H.snapshot(None, spark.createDataFrame([("a", "x"), ("b", "x"), (None, "x")], schema), ["person"], ["city"], T0)
+    later = T0 + dt.timedelta(days=1)
+    run = lambda rows, partial: sorted(map(str, H.snapshot(
+        first, spark.createDataFrame(rows, schema), ["person"], ["city"], later, partial).collect()))
+    assert run([("a", "y"), (None, "x")], True) == run([("a", "y"), ("b", "x"), (None, "x")], False)
+
+
 def test_a_line_of_an_order_is_sent_once(spark):
     lines = [("o1", "p1", "s1", 1), ("o1", "p2", "s1", 2), ("o1", "p2", None, 3), ("o2", None, None, 4), (None, "p1", "s1", 5)]
     items = spark.createDataFrame(lines, "order_id string, product_id string, seller_id string, item_price int")
