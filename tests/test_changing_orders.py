@@ -50,6 +50,18 @@ def test_repair_replaces_only_orders_that_differ(spark, tmp_path):
     assert incremental.repair_order_fact(table, current).count() == 0 and table.manifest().version == version
 
 
+def test_tables_are_compared_by_digests_of_their_rows(spark):
+    def rows(*values):
+        return spark.createDataFrame(values, "order_id string, status string, note string, at timestamp_ntz")
+
+    t = at("2023-01-01 00:00:00.000001")
+    same = [("same", "a", None, t), ("copies", "a", "b", None), ("copies", "a", "b", None)]
+    stored = rows(*same, ("null", "a", None, t), ("number", "a", "b", t), ("time", "a", "b", t), ("quote", 'a","', "b", t), (None, "a", None, t))
+    current = rows(*same, ("null", "a", "", t), *[("number", "a", "b", t)] * 2, ("time", "a", "b", at("2023-01-01")), ("quote", "a", '","b', t))
+    keys = incremental.keys_of_unequal_rows(stored, current, "order_id")
+    assert rows_of(keys) == [("null",), ("number",), ("quote",), ("time",)]
+
+
 def test_quarantine_by_hand(spark, tmp_path):
     o = lambda i, c, status, *times: (i, c, status, *times, *[None] * (4 - len(times)), at("2023-02-01"))
     rows = ROWS | {
