@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import pytest
 
+from emporium.operators import history, quality
+from emporium.operators.relational import packed
 from emporium.plans import customers, datasets, warehouse
 
 LAZY_QUERIES = [
@@ -67,3 +69,38 @@ def test_addresses_meet_orders_by_packed_ids(spark, sf001):
     w = warehouse.Warehouse(spark, sf001)
     plan = customers.latest_customer_address(w.stg_customers, w.stg_orders)._jdf.queryExecution().optimizedPlan().toString()
     assert "unhex(" in plan[plan.index("Join"):], plan
+
+
+@pytest.fixture
+def shuffled_joins(spark):
+    """Plans as for large tables: nothing is broadcast, and reused shuffles show before a query runs."""
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+def test_parents_are_shuffled_once_for_all_their_checks(spark, shuffled_joins):
+    tables = {
+        "parent": spark.createDataFrame([("p1",), ("p1",), ("p2",), (None,)], "id string"),
+        "child": spark.createDataFrame([("p1",), ("gone",), ("gone",), ("lost",), (None,)], "ref string"),
+    }
+    checks = [
+        quality.Check("unique", "parent", "unique", ("id",)),
+        quality.Check("known", "child", "relationships", ("ref",), parent=("parent", "id")),
+    ]
+    report = quality.run_checks(checks, tables)
+    assert {r["check_name"]: r["failures"] for r in report.collect()} == {"unique": 1, "known": 3}
+    assert "ReusedExchange" in _plan(report)
+
+
+def test_people_of_a_history_run_are_not_shuffled_again_for_their_versions(spark, sf001, shuffled_joins):
+    w = warehouse.Warehouse(spark, sf001)
+    people = customers.latest_address_by_packed_id(w.stg_customers, w.stg_orders)
+    versions = packed(datasets.customers_snapshot(spark, sf001), customers.PERSON)
+    run = history.snapshot(versions, people, [customers.PERSON], customers.ADDRESS, datasets.SNAPSHOT_AS_OF)
+    # Orders and customer rows by customer, these by person, and the stored versions.
+    assert _plan(run).count("Exchange hashpartitioning") == 4, _plan(run)
